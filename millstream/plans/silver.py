@@ -48,6 +48,7 @@ def refresh_silver(
     machines: DataFrame | None = None,
     processed_at: datetime | None = None,
     log=print,
+    prune_partitions: bool = True,
 ) -> RefreshReport:
     """Promote the bronze rows of the last ``hours`` before ``as_of`` into silver.
 
@@ -58,12 +59,17 @@ def refresh_silver(
     replace silver rows with the same ``event_id`` whole (moving them to their
     new hour if it changed) and the rest are inserted. ``machines`` adds the
     catalogue attributes as new silver columns.
+
+    ``prune_partitions`` also bounds the hour partition columns, so that a
+    bronze table written by the ingest stream (whose partitions derive from
+    the timestamp) is read only from the window's hours. Turn it off for a
+    bronze table whose hour columns may disagree with its timestamps.
     """
     prepare(spark)
     as_of = as_of or now_utc()
     processed_at = processed_at or now_utc()
     bronze = read_table(spark, bronze_path, BRONZE_SCHEMA)
-    window = lookback_filter(bronze, as_of, hours, partitioned=True).persist(
+    window = lookback_filter(bronze, as_of, hours, partitioned=prune_partitions).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
