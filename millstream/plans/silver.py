@@ -1,5 +1,6 @@
 """The silver refresh: clean recent bronze rows and upsert them by ``event_id``."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +13,8 @@ from millstream.schemas import BRONZE_SCHEMA, PARTS, SILVER_COLUMNS, SILVER_SCHE
 from millstream.session import prepare
 from millstream.sources.tables import create_or_upsert, read_table
 
+LOG = logging.getLogger("millstream")
+
 
 @dataclass
 class RefreshReport:
@@ -44,10 +47,10 @@ def refresh_silver(
     bronze_path: str,
     silver_path: str,
     as_of: datetime | None = None,
-    hours: float = 1,
+    hours: float | None = 1,
     machines: DataFrame | None = None,
     processed_at: datetime | None = None,
-    log=print,
+    log=LOG.info,
     prune_partitions: bool = True,
 ) -> RefreshReport:
     """Promote the bronze rows of the last ``hours`` before ``as_of`` into silver.
@@ -64,17 +67,21 @@ def refresh_silver(
     bronze table written by the ingest stream (whose partitions derive from
     the timestamp) is read only from the window's hours. Turn it off for a
     bronze table whose hour columns may disagree with its timestamps.
+    ``hours=None`` promotes all of bronze (a first load or full rebuild).
     """
     prepare(spark)
     as_of = as_of or now_utc()
     processed_at = processed_at or now_utc()
     bronze = read_table(spark, bronze_path, BRONZE_SCHEMA)
-    window = lookback_filter(bronze, as_of, hours, partitioned=prune_partitions).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    if hours is None:
+        window = bronze
+    else:
+        window = lookback_filter(bronze, as_of, hours, partitioned=prune_partitions)
+    window = window.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         window_rows = window.count()
-        log(f"silver refresh: {window_rows} bronze rows since {as_of} - {hours} h")
+        since = "all time" if hours is None else f"{as_of} - {hours} h"
+        log(f"silver refresh: {window_rows} bronze rows since {since}")
         if window_rows == 0:
             return RefreshReport(0, False, False)
         rows = to_silver(window, processed_at).select(*SILVER_COLUMNS)

@@ -90,6 +90,7 @@ def upsert(
     parts: Sequence[str] = PARTS,
     schema: T.StructType | None = None,
     fmt: str = "parquet",
+    rows_move: bool | None = None,
 ) -> None:
     """Upsert ``source`` into the partitioned table at ``path`` by ``keys``.
 
@@ -99,6 +100,11 @@ def upsert(
     must be unique. New source columns are added to the table; target-only
     columns are null on replaced rows. A partition that loses all its rows
     is emptied.
+
+    ``rows_move=False`` states that a key's partition never changes (the
+    partition columns derive from the key), which spares a scan of the
+    target's keys; by default that is assumed only when the key contains the
+    partition columns.
     """
     keys = list(keys)
     parts = list(parts)
@@ -108,7 +114,9 @@ def upsert(
     ) if len(keys) > 1 else source.select(*keys).where(F.col(keys[0]).isNotNull())
 
     touched = source.select(*parts)
-    if not set(parts) <= set(keys):
+    if rows_move is None:
+        rows_move = not set(parts) <= set(keys)
+    if rows_move:
         # A replaced row may live in another partition than its new version.
         moved_from = target.select(*keys, *parts).join(source_keys, keys, "left_semi")
         touched = touched.unionByName(moved_from.select(*parts))
@@ -156,13 +164,14 @@ def create_or_upsert(
     schema: T.StructType | None = None,
     create_mode: str = "overwrite",
     fmt: str = "parquet",
+    rows_move: bool | None = None,
 ) -> bool:
     """Create the table from ``source`` when missing, otherwise upsert into it.
 
     Returns True when the table was created.
     """
     if table_exists(spark, path, fmt):
-        upsert(spark, path, source, keys, parts, schema, fmt)
+        upsert(spark, path, source, keys, parts, schema, fmt, rows_move)
         return False
     write_table(source, path, create_mode, parts, fmt, merge_schema=create_mode == "append")
     return True

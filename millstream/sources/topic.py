@@ -73,6 +73,16 @@ def topic_stream(
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
+def land_rows(rows: DataFrame, folder: str, files: int, order: list[str]) -> None:
+    """Write rows into a landing folder as ``files`` Parquet files of consecutive ``order`` ranges."""
+    (
+        rows.repartitionByRange(files, *order)
+        .sortWithinPartitions(*order)
+        .write.mode("errorifexists")
+        .parquet(folder)
+    )
+
+
 def land_topic(messages: DataFrame, folder: str, files: int) -> None:
     """Write topic messages into a landing folder as ``files`` Parquet files.
 
@@ -80,13 +90,7 @@ def land_topic(messages: DataFrame, folder: str, files: int) -> None:
     that rolls files would write them, so a stream that reads the folder one
     file at a time consumes the topic in several micro-batches.
     """
-    (
-        messages.select(*MESSAGE_COLUMNS)
-        .repartitionByRange(files, "topic_partition", "topic_offset")
-        .sortWithinPartitions("topic_partition", "topic_offset")
-        .write.mode("errorifexists")
-        .parquet(folder)
-    )
+    land_rows(messages.select(*MESSAGE_COLUMNS), folder, files, ["topic_partition", "topic_offset"])
 
 
 def publish(messages: DataFrame, path: str | None = None, kafka: dict[str, str] | None = None):
