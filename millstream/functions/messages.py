@@ -43,21 +43,28 @@ def decoded_event(value: Column) -> Column:
     ``timestamp`` is already parsed to a timestamp. Values that are not a
     JSON object give a struct of nulls.
     """
-    text = message_text(value)
-    is_object = F.json_object_keys(text).isNotNull()
-    parsed = F.from_json(text, EVENT_SCHEMA)
+    parsed = F.from_json(message_text(value), EVENT_SCHEMA)
     fields = []
     for name in EVENT_FIELDS:
-        field = F.when(is_object, parsed.getField(name))
+        field = parsed.getField(name)
         if name == "timestamp":
             field = parse_timestamp(field)
         fields.append(field.alias(name))
     return F.struct(*fields)
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the message value is valid UTF-8 holding a JSON object."""
-    return F.coalesce(F.json_object_keys(message_text(value)).isNotNull(), F.lit(False))
+def is_json_object(value: Column, decoded: list[Column] | None = None) -> Column:
+    """True when the message value is valid UTF-8 holding a JSON object.
+
+    With the ``decoded`` field columns of the same message, the extra parse
+    runs only for messages whose fields all came out null.
+    """
+    parsed_as_map = F.from_json(message_text(value), "map<string,string>").isNotNull()
+    test = F.coalesce(parsed_as_map, F.lit(False))
+    if decoded:
+        any_field = F.greatest(*[c.isNotNull() for c in decoded])
+        test = any_field | test
+    return test
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
