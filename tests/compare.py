@@ -77,3 +77,8 @@ def assert_same_rows(df, expected_cols, expected_rows, rel=1e-9, ignore=()):
 def assert_matches_sql(df, name, tables, rel=1e-9, ignore=()):
     cols, rows = duck_rows(reference_sql(name), tables)
     assert_same_rows(df, cols, rows, rel, ignore)
+
+
+def assert_frames_close(df, expected_df, rel=1e-9, ignore=()):
+    """Two Spark results hold the same rows (floats within ``rel``)."""
+    assert_same_rows(df, expected_df.columns, expected_df.collect(), rel, ignore)
