@@ -3,10 +3,15 @@
 Analyses such as status transitions, trouble episodes and smoothing follow
 each machine's readings in order. One ``Window.partitionBy(machine)`` would
 put a whole machine's history, possibly a large share of all rows, into one
-task. Here a machine's timeline is cut into slices of ``slice_seconds``.
-Slices are processed in parallel, and their edges are stitched with small
-per-slice summaries (first and last row, counts), whose size grows with the
-number of slices rather than with rows.
+task. Here a machine's timeline is cut into time slices. Slices are
+processed in parallel, and their edges are stitched with small per-slice
+summaries (first and last row, counts), whose size grows with the number of
+slices rather than with rows.
+
+Slice widths adapt per machine: the machine's busiest minute sets a width
+at which a slice holds about ``slice_rows`` readings (at most an hour, at
+least a microsecond), so a busy machine gets many narrow slices and a quiet
+one a few wide ones.
 
 Rows are ordered by ``timestamp``, then ``event_id`` ascending with nulls
 last; the remaining columns only break exact ties.
@@ -17,14 +22,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default slice width: one hour of a machine's readings per task.
-SLICE_SECONDS = 3600
+# Readings per slice to aim for.
+SLICE_ROWS = 200_000
 
 KEY = "machine_id"
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000
+
+
+def slice_widths(df: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per machine, a slice width in microseconds from its busiest minute."""
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(MINUTE_US))
+    peaks = (
+        df.groupBy(KEY, minute.alias("_minute"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(KEY)
+        .agg(F.max("_n").alias("_peak"))
+    )
+    width = F.floor(F.lit(float(MINUTE_US * slice_rows)) / F.col("_peak"))
+    return peaks.select(
+        KEY, F.greatest(F.lit(1), F.least(F.lit(HOUR_US), width)).cast("bigint").alias("_width")
+    )
 
 
-def slice_of(ts: Column, slice_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(slice_seconds * 1_000_000)).cast("bigint")
+def with_slices(df: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``_slice``: the reading's time slice within its machine's timeline."""
+    return (
+        df.join(slice_widths(df, slice_rows), KEY)
+        .withColumn("_slice", F.floor(F.unix_micros("timestamp") / F.col("_width")).cast("bigint"))
+        .drop("_width")
+    )
 
 
 def order_key(extra: Sequence[str] = ()) -> list[Column]:
@@ -40,7 +67,7 @@ def order_key(extra: Sequence[str] = ()) -> list[Column]:
 def with_neighbours(
     df: DataFrame,
     carry: Sequence[str],
-    slice_seconds: int = SLICE_SECONDS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each ``carry`` column.
 
@@ -49,7 +76,8 @@ def with_neighbours(
     """
     carry = list(carry)
     ties = tie_columns(df)
-    rows = df.withColumn("_slice", slice_of(F.col("timestamp"), slice_seconds))
+    sliced = with_slices(df, slice_rows)
+    rows = sliced
     in_slice = Window.partitionBy(KEY, "_slice").orderBy(*order_key(ties))
     for c in carry:
         rows = rows.withColumn(f"prev_{c}", F.lag(c).over(in_slice)).withColumn(
@@ -66,9 +94,9 @@ def with_neighbours(
         *[F.col(c).alias(f"x{i}") for i, c in enumerate(ties)],
         *[F.col(c).alias(f"c_{c}") for c in carry],
     )
-    slices = df.withColumn("_slice", slice_of(F.col("timestamp"), slice_seconds)).groupBy(
-        KEY, "_slice"
-    ).agg(F.min(ordered).alias("_head"), F.max(ordered).alias("_tail"))
+    slices = sliced.groupBy(KEY, "_slice").agg(
+        F.min(ordered).alias("_head"), F.max(ordered).alias("_tail")
+    )
     by_slice = Window.partitionBy(KEY).orderBy("_slice")
     edges = slices.select(
         KEY,

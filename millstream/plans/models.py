@@ -62,7 +62,10 @@ def _machine_profiles(spark: SparkSession, tables: str) -> DataFrame:
     limits = ["max_temperature", "max_vibration", "max_energy_kw"]
     rows = T.silver(spark, tables).join(catalogue_side(T.machines(spark, tables), limits), "machine_id")
     rows = rows.where(F.greatest(*[F.col(c).isNull() for c in limits]) == F.lit(False))
-    load = lambda r, m: F.avg(F.when(usable(F.col(r)), F.col(r) / F.col(m)))  # mean share of limit
+
+    def load(reading: str, limit: str) -> F.Column:
+        return F.avg(F.when(usable(F.col(reading)), F.col(reading) / F.col(limit)))
+
     return rows.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("events"),
         load("temperature", "max_temperature").alias("temperature_load"),
@@ -138,12 +141,11 @@ def _risk_frame(spark: SparkSession, tables: str) -> DataFrame:
     ).withColumn(
         "vibration_load", F.when(F.isnan("vibration_load"), 0.0).otherwise(F.col("vibration_load"))
     ).withColumn("energy_load", F.when(F.isnan("energy_load"), 0.0).otherwise(F.col("energy_load")))
-    shifted = lambda h: hours.select(  # the same machine h hours later
+    nxt = hours.select(
         "machine_id",
-        (F.col("hour_start") - F.expr(f"INTERVAL {h} HOURS")).alias("hour_start"),
-        F.col("failures").alias(f"failures_{h}"),
+        (F.col("hour_start") - F.expr("INTERVAL 1 HOURS")).alias("hour_start"),
+        F.col("failures").alias("next_failures"),
     )
-    nxt = shifted(1).withColumnRenamed("failures_1", "next_failures")
     prior = hours.select(
         "machine_id",
         (F.col("hour_start") + F.expr("INTERVAL 1 HOURS")).alias("hour_start"),

@@ -12,12 +12,12 @@ from pyspark.sql import types as T_
 from millstream.functions.rules import usable
 from millstream.operators.sequences import (
     KEY,
-    SLICE_SECONDS,
+    SLICE_ROWS,
     order_key,
     running_count,
-    slice_of,
     tie_columns,
     with_neighbours,
+    with_slices,
 )
 from millstream.plans import tables as T
 from millstream.schemas import READINGS, STATUS_ALERT, STATUS_FAILURE, STATUS_OK
@@ -25,11 +25,11 @@ from millstream.schemas import READINGS, STATUS_ALERT, STATUS_FAILURE, STATUS_OK
 ORDER_COLUMNS = ["event_id", "machine_id", "timestamp"]
 
 
-def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
+def status_transitions(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per machine, how often consecutive readings move from one status to another."""
     rows = T.silver(spark, tables).where(F.col("status").isNotNull())
     rows = rows.select(*ORDER_COLUMNS, "status")
-    linked = with_neighbours(rows, ["status"])
+    linked = with_neighbours(rows, ["status"], slice_rows)
     return (
         linked.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
         .groupBy(KEY, F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
@@ -37,7 +37,7 @@ def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _episode_rows(spark: SparkSession, tables: str) -> DataFrame:
+def _episode_rows(spark: SparkSession, tables: str, slice_rows: int) -> DataFrame:
     """Trouble readings tagged with their episode number per machine."""
     rows = (
         T.silver(spark, tables)
@@ -46,15 +46,17 @@ def _episode_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
     ties = tie_columns(rows)
     trouble = F.col("status").isin(STATUS_ALERT, STATUS_FAILURE)
-    linked = with_neighbours(rows, ["status", "timestamp"]).withColumn("_trouble", trouble)
+    linked = with_neighbours(rows, ["status", "timestamp"], slice_rows).withColumn(
+        "_trouble", trouble
+    )
     prev_trouble = F.coalesce(F.col("prev_status").isin(STATUS_ALERT, STATUS_FAILURE), F.lit(False))
     starts = linked.withColumn("_start", F.col("_trouble") & ~prev_trouble)
     numbered = running_count(starts, "_start", "episode", ties)
     return numbered.where(F.col("_trouble"))
 
 
-def _episodes(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _episode_rows(spark, tables)
+def _episodes(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    rows = _episode_rows(spark, tables, slice_rows)
     return rows.groupBy(KEY, "episode").agg(
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
@@ -66,13 +68,13 @@ def _episodes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def failure_episodes(spark: SparkSession, tables: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Maximal runs of consecutive ALERT/FAILURE readings per machine, with recovery time.
 
     The row after a run's last reading is, by maximality, an OK reading: its
     time is the recovery time.
     """
-    return _episodes(spark, tables).select(
+    return _episodes(spark, tables, slice_rows).select(
         KEY, "start_ts", "end_ts", "events", "failures", "recovered_ts"
     )
 
@@ -81,7 +83,9 @@ def _hours(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3.6e9)
 
 
-def mean_time_between_failures(spark: SparkSession, tables: str) -> DataFrame:
+def mean_time_between_failures(
+    spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Per machine: failure episodes, mean hours between their starts, and downtime.
 
     The mean of consecutive gaps telescopes to (last start - first start) /
@@ -93,7 +97,7 @@ def mean_time_between_failures(spark: SparkSession, tables: str) -> DataFrame:
         .select(KEY)
         .distinct()
     )
-    failing = _episodes(spark, tables).where(F.col("failures") > 0)
+    failing = _episodes(spark, tables, slice_rows).where(F.col("failures") > 0)
     recovery = F.coalesce(F.col("recovered_ts"), F.col("end_ts"))
     per_machine = failing.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("failure_episodes"),
@@ -191,20 +195,21 @@ def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def ewma_temperature(
-    spark: SparkSession, tables: str, alpha: float = EWMA_ALPHA, slice_seconds: int = SLICE_SECONDS
+    spark: SparkSession, tables: str, alpha: float = EWMA_ALPHA, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Exponentially smoothed temperature per machine, one row per usable reading.
 
     The recurrence is linear, so slices are smoothed independently from zero,
     their summaries (length, last value) are chained per machine into the
     value each slice starts from, and a second pass smooths every slice from
-    its start value. The per-machine chain holds one row per slice.
+    its start value. Slices hold about ``slice_rows`` readings, which bounds
+    the pandas frames; the per-machine chain holds one row per slice.
     """
-    rows = (
+    rows = with_slices(
         T.silver(spark, tables)
         .where(usable(F.col("temperature")))
-        .select(*ORDER_COLUMNS, "temperature")
-        .withColumn("_slice", slice_of(F.col("timestamp"), slice_seconds))
+        .select(*ORDER_COLUMNS, "temperature"),
+        slice_rows,
     )
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:

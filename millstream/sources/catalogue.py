@@ -15,5 +15,10 @@ def read_machines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """
     reader = spark.read.schema(MACHINE_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = (
+            reader.option("header", "true")
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     return reader.format(fmt).load(path).select(*MACHINE_COLUMNS)

@@ -84,7 +84,7 @@ def test_ewma_matches_the_recurrence(spark, folder):
             s = r.temperature if s is None else 0.2 * r.temperature + 0.8 * s
             expected.setdefault((r.event_id, machine, r.timestamp, r.temperature), []).append(s)
     got = collections.defaultdict(list)
-    for r in timeseries.ewma_temperature(spark, tables, slice_seconds=1800).collect():
+    for r in timeseries.ewma_temperature(spark, tables, slice_rows=2).collect():
         got[(r.event_id, r.machine_id, r.timestamp, r.temperature)].append(r.ewma_temperature)
     assert set(got) == set(expected)
     for key, values in expected.items():

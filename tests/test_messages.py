@@ -175,7 +175,10 @@ def test_replay_round_trip(spark, small):
     assert messages.count() == silver.count()
     decoded = decode_messages(messages.select(F.col("value").cast("binary").alias("value")))
     fields = ref.FIELDS
-    key = lambda r: tuple(("nan" if isinstance(v, float) and math.isnan(v) else v) for v in r)  # row as hashable
+
+    def key(row):
+        return tuple(("nan" if isinstance(v, float) and math.isnan(v) else v) for v in row)
+
     got = collections.Counter(key(r) for r in decoded.select(*fields).collect())
     exp = collections.Counter(key(r) for r in silver.select(*fields).collect())
     assert got == exp
