@@ -135,24 +135,36 @@ def upsert(
         columns = list(dict.fromkeys([*schema.fieldNames(), *source.columns]))
     new_contents = new_contents.select(*columns)
 
+    if not rows_move:
+        # Every touched partition keeps at least its source rows, so none can
+        # empty. Dynamic overwrite reads the old contents before it commits
+        # the new files, so the target can be rewritten directly.
+        _overwrite_partitions(new_contents, path, parts, fmt)
+        return
+
     staging = scratch_path(spark, "upsert-staging")
     write_table(new_contents, staging, "overwrite", parts, fmt)
     staged = spark.read.format(fmt).load(staging)
     touched_list = [tuple(r) for r in touched.collect()]
     present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+    _overwrite_partitions(staged.select(*columns), path, parts, fmt)
+    emptied = [t for t in touched_list if t not in present]
+    if emptied:
+        empty = spark.createDataFrame([], staged.drop(*parts).schema)
+        for values in emptied:
+            empty.write.format(fmt).mode("overwrite").save(_partition_dir(path, parts, values))
+
+
+def _overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str], fmt: str) -> None:
+    """Replace exactly the partitions ``df`` holds rows for."""
     (
-        staged.select(*columns)
+        _sized_for_write(df, parts)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .save(path)
     )
-    emptied = [t for t in touched_list if t not in present]
-    if emptied:
-        empty = spark.createDataFrame([], staged.drop(*parts).schema)
-        for values in emptied:
-            empty.write.format(fmt).mode("overwrite").save(_partition_dir(path, parts, values))
 
 
 def create_or_upsert(
