@@ -9,7 +9,7 @@ summaries (first and last row, counts), whose size grows with the number of
 slices rather than with rows.
 
 Slice widths adapt per machine: the machine's busiest minute sets a width
-at which a slice holds about ``slice_rows`` readings (at most an hour, at
+at which a slice holds about ``slice_rows`` readings (at most a day, at
 least a microsecond), so a busy machine gets many narrow slices and a quiet
 one a few wide ones.
 
@@ -27,7 +27,7 @@ SLICE_ROWS = 200_000
 
 KEY = "machine_id"
 MINUTE_US = 60_000_000
-HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
 
 
 def slice_widths(df: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -41,7 +41,7 @@ def slice_widths(df: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     )
     width = F.floor(F.lit(float(MINUTE_US * slice_rows)) / F.col("_peak"))
     return peaks.select(
-        KEY, F.greatest(F.lit(1), F.least(F.lit(HOUR_US), width)).cast("bigint").alias("_width")
+        KEY, F.greatest(F.lit(1), F.least(F.lit(DAY_US), width)).cast("bigint").alias("_width")
     )
 
 

@@ -21,6 +21,7 @@ from millstream.operators.sequences import (
 )
 from millstream.plans import tables as T
 from millstream.schemas import READINGS, STATUS_ALERT, STATUS_FAILURE, STATUS_OK
+from millstream.sources.workspace import checkpoint_root
 
 ORDER_COLUMNS = ["event_id", "machine_id", "timestamp"]
 
@@ -283,6 +284,7 @@ def robust_sensor_baseline(
     a machine stops at its first pass that discards nothing. The kept values
     are checkpointed each pass, so the plan does not grow with the passes.
     """
+    checkpoint_root(spark)
     values = (
         T.silver(spark, tables)
         .where((F.col("status") == F.lit(STATUS_OK)) & usable(F.col("temperature")))
