@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs' semantics depend on: UTC calendar parts and hour bounds,
-# Parquet timestamps that scans can skip on, and adaptive execution.
+# Settings the jobs depend on: UTC calendar parts and hour bounds, Parquet
+# timestamps that scans can skip on, and adaptive execution. The JSON
+# expression rewrite is off because it splits one message parse into one
+# parse per extracted field; the jobs read every field, so one parse is best.
 JOB_SETTINGS = {
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
