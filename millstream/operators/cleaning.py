@@ -118,7 +118,8 @@ def to_silver(bronze: DataFrame, processed_at: datetime) -> DataFrame:
 
     Rows missing ``event_id``, ``machine_id`` or ``timestamp`` are dropped
     first, so an invalid twin never displaces a valid row; then each
-    ``event_id`` keeps its row with the latest timestamp. Readings are cast,
+    ``event_id`` keeps its row with the latest timestamp. Readings are cast
+    with ``try_cast`` (a value that does not convert becomes null),
     ``is_failure`` and ``processed_at`` (one value per run) are added and the
     calendar parts are recomputed from the timestamp. Text stays untrimmed.
     """
@@ -126,10 +127,10 @@ def to_silver(bronze: DataFrame, processed_at: datetime) -> DataFrame:
     latest = latest_per_key(cleaned, ["event_id"], ["timestamp"])
     typed = latest.withColumns(
         {
-            "temperature": F.col("temperature").cast("double"),
-            "vibration": F.col("vibration").cast("double"),
-            "energy_kw": F.col("energy_kw").cast("double"),
-            "production_count": F.col("production_count").cast("int"),
+            "temperature": F.col("temperature").try_cast("double"),
+            "vibration": F.col("vibration").try_cast("double"),
+            "energy_kw": F.col("energy_kw").try_cast("double"),
+            "production_count": F.col("production_count").try_cast("int"),
             "is_failure": failure_flag(F.col("status")),
             "processed_at": _ts(processed_at),
         }

@@ -18,6 +18,7 @@ from millstream.functions.rules import (
     usable,
 )
 from millstream.operators.enrich import catalogue_side, enrich_with_machines
+from millstream.operators.quantiles import nearest_rank_percentiles
 from millstream.plans import tables as T
 from millstream.schemas import READINGS, SILVER_COLUMNS, STATUS_OK
 
@@ -167,22 +168,26 @@ def limit_breaches(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def nearest_rank(column: str, q: float):
-    """The nearest-rank percentile: smallest value with at least ``q`` of values at or below."""
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {column})")
-
-
 def empirical_limits(spark: SparkSession, tables: str) -> DataFrame:
-    """Per machine: 99th percentile of temperature and vibration while status is OK."""
+    """Per machine: 99th percentile of temperature and vibration while status is OK.
+
+    Machines whose OK readings are all null or NaN still appear, with null
+    percentiles.
+    """
     ok = T.silver(spark, tables).where(F.col("status") == F.lit(STATUS_OK))
     ok = ok.select(
         "machine_id",
         *[F.when(usable(F.col(r)), F.col(r)).alias(r) for r in ["temperature", "vibration"]],
     )
-    return ok.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("ok_events"),
-        nearest_rank("temperature", 0.99).alias("p99_temperature"),
-        nearest_rank("vibration", 0.99).alias("p99_vibration"),
+    counts = ok.groupBy("machine_id").agg(F.count(F.lit(1)).alias("ok_events"))
+    temperature = nearest_rank_percentiles(
+        ok, ["machine_id"], "temperature", {"p99_temperature": 0.99}
+    )
+    vibration = nearest_rank_percentiles(ok, ["machine_id"], "vibration", {"p99_vibration": 0.99})
+    return (
+        counts.join(temperature, "machine_id", "left")
+        .join(vibration, "machine_id", "left")
+        .select("machine_id", "ok_events", "p99_temperature", "p99_vibration")
     )
 
 

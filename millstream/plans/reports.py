@@ -9,7 +9,7 @@ from millstream.functions.rules import usable
 from millstream.operators.enrich import enrich_with_machines
 from millstream.plans import tables as T
 from millstream.plans.gold import hourly_kpis
-from millstream.plans.machines import nearest_rank
+from millstream.operators.quantiles import nearest_rank_percentiles
 from millstream.schemas import GOLD_COLUMNS, GOLD_KEYS, KPI_COLUMNS, PARTS, STATUS_FAILURE, STATUS_OK
 
 
@@ -165,18 +165,25 @@ def frequent_failing_machines(
 ) -> DataFrame:
     """Machines that produce at least ``min_share`` of all bronze FAILURE readings.
 
-    Counts are exact: one pass with map-side combining keeps one counter per
-    machine per task, which bounds memory by the number of machines.
+    Counts are exact: one pass over bronze with map-side combining keeps one
+    counter per machine per task, which bounds memory by the number of
+    machines.
     """
     failures = T.bronze(spark, tables).where(
         (F.col("status") == F.lit(STATUS_FAILURE)) & F.col("machine_id").isNotNull()
     )
     counts = failures.groupBy("machine_id").agg(F.count(F.lit(1)).alias("failures_estimate"))
-    total = counts.agg(F.sum("failures_estimate")).first()[0] or 0
-    return counts.where(F.col("failures_estimate") >= F.lit(min_share * total)).select(
-        "machine_id",
-        "failures_estimate",
-        (F.col("failures_estimate") / F.lit(float(total))).alias("share_estimate"),
+    # The total comes from the per-machine counts (one row per machine), so
+    # bronze is read once.
+    total = F.sum("failures_estimate").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("failures_estimate") >= F.lit(min_share) * F.col("_total"))
+        .select(
+            "machine_id",
+            "failures_estimate",
+            (F.col("failures_estimate") / F.col("_total")).alias("share_estimate"),
+        )
     )
 
 
@@ -190,15 +197,15 @@ def _temperature_values(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_sensor_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact nearest-rank median, 95th and 99th percentile of temperature per machine and day."""
-    return (
-        _temperature_values(spark, tables)
-        .groupBy("machine_id", "event_date")
-        .agg(
-            F.count(F.lit(1)).alias("values"),
-            nearest_rank("temperature", 0.5).alias("p50_temperature"),
-            nearest_rank("temperature", 0.95).alias("p95_temperature"),
-            nearest_rank("temperature", 0.99).alias("p99_temperature"),
-        )
+    out = nearest_rank_percentiles(
+        _temperature_values(spark, tables),
+        ["machine_id", "event_date"],
+        "temperature",
+        {"p50_temperature": 0.5, "p95_temperature": 0.95, "p99_temperature": 0.99},
+        count_as="values",
+    )
+    return out.select(
+        "machine_id", "event_date", "values", "p50_temperature", "p95_temperature", "p99_temperature"
     )
 
 
@@ -214,3 +221,46 @@ def approx_sensor_quantiles(
             for q in (0.5, 0.95, 0.99)
         ],
     )
+
+
+# Shifts start at these UTC hours and last eight hours.
+SHIFT_HOURS = 8
+
+
+def shift_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """KPIs per machine, UTC date and eight-hour shift (0: 00-08, 1: 08-16, 2: 16-24).
+
+    For shift handover reports: the same KPIs as gold, rolled up per shift.
+    """
+    silver = T.silver(spark, tables)
+    shift = F.floor(F.hour("timestamp") / F.lit(SHIFT_HOURS)).cast("int")
+    return with_efficiency(
+        silver.groupBy("machine_id", F.to_date("timestamp").alias("event_date"), shift.alias("shift")).agg(
+            F.count(F.lit(1)).alias("events"), *kpi_aggregates()
+        )
+    ).select("machine_id", "event_date", "shift", "events", *KPI_COLUMNS)
+
+
+def area_hour_of_day_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Per factory area and hour of day: readings and mean load relative to machine limits.
+
+    Load is reading / limit for usable readings of catalogued machines with a
+    known limit; it shows when in the day each area runs hot, for planning.
+    """
+    df = enrich_with_machines(
+        T.silver(spark, tables),
+        T.machines(spark, tables),
+        ["location", "max_temperature", "max_vibration", "max_energy_kw"],
+    ).where(F.col("location").isNotNull())
+
+    def load(reading: str, limit: str):
+        ok = usable(F.col(reading)) & F.col(limit).isNotNull() & (F.col(limit) > 0)
+        return F.avg(F.when(ok, F.col(reading) / F.col(limit)))
+
+    return df.groupBy("location", F.hour("timestamp").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("machine_id").alias("machines"),
+        load("temperature", "max_temperature").alias("temperature_load"),
+        load("vibration", "max_vibration").alias("vibration_load"),
+        load("energy_kw", "max_energy_kw").alias("energy_load"),
+    )

@@ -138,3 +138,20 @@ def test_clamp(spark):
     df = spark.createDataFrame([(-5.0,), (50.0,), (200.0,), (None,), (float("nan"),)], "x double")
     got = [r.c for r in df.select(clamp_reading(F.col("x"), F.lit(100.0)).alias("c")).collect()]
     assert got[:4] == [0.0, 50.0, 130.0, None] and got[4] != got[4]
+
+
+def test_backfill_resumes_where_it_stopped(spark, lake):
+    from millstream.plans.gold import backfill_gold
+
+    refresh_silver(spark, lake["bronze"], lake["silver"], AS_OF, hours=6)
+    progress = str(lake["root"] / "progress")
+    first = dt.datetime(2023, 12, 31, 23, 0, tzinfo=UTC)
+    stopped_after = dt.datetime(2024, 1, 1, 0, 0, tzinfo=UTC)
+    last = dt.datetime(2024, 1, 1, 2, 0, tzinfo=UTC)
+    assert backfill_gold(spark, lake["silver"], lake["gold"], first, stopped_after, progress) == 2
+    assert backfill_gold(spark, lake["silver"], lake["gold"], first, last, progress) == 2
+    assert backfill_gold(spark, lake["silver"], lake["gold"], first, last, progress) == 0
+    gold = _gold(spark, lake["gold"])
+    assert set(gold) == set(EXPECTED_GOLD)
+    for key, values in EXPECTED_GOLD.items():
+        assert _close(gold[key], values)
