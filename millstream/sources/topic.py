@@ -86,11 +86,17 @@ def land_rows(rows: DataFrame, folder: str, files: int, order: list[str]) -> Non
 def land_topic(messages: DataFrame, folder: str, files: int) -> None:
     """Write topic messages into a landing folder as ``files`` Parquet files.
 
-    Files hold consecutive offset ranges of each partition, as an archiver
-    that rolls files would write them, so a stream that reads the folder one
-    file at a time consumes the topic in several micro-batches.
+    Files hold consecutive ranges of arrival time, as an archiver that rolls
+    its files over time would write them, so a stream that reads the folder
+    one file at a time consumes the topic in several micro-batches, oldest
+    first.
     """
-    land_rows(messages.select(*MESSAGE_COLUMNS), folder, files, ["topic_partition", "topic_offset"])
+    land_rows(
+        messages.select(*MESSAGE_COLUMNS),
+        folder,
+        files,
+        ["broker_ts", "topic_partition", "topic_offset"],
+    )
 
 
 def publish(messages: DataFrame, path: str | None = None, kafka: dict[str, str] | None = None):
