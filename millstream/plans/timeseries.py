@@ -5,11 +5,12 @@ so that a machine with a large share of the readings is spread over many tasks.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from millstream.functions.rules import usable
+from millstream.operators.running import running_totals, totals_before
 from millstream.operators.sequences import (
     KEY,
     SLICE_ROWS,
@@ -127,29 +128,57 @@ def missing_machine_hours(spark: SparkSession, tables: str) -> DataFrame:
     return every.join(present, [KEY, "hour_start"], "left_anti")
 
 
-def rolling_hour_averages(spark: SparkSession, tables: str) -> DataFrame:
+def rolling_hour_averages(
+    spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """For every reading, the machine's mean temperature and vibration over the hour up to it.
 
-    The window is ``[timestamp - 1 h, timestamp]`` with ties included. Each
-    reading also joins the next hour's slice as context, so every window
-    lies inside one (machine, hour) slice and slices run in parallel.
+    The window is ``[timestamp - 1 h, timestamp]`` with ties included; a mean
+    is NaN when the window holds a NaN and null when it holds no value. Each
+    window is a difference of running totals: readings are summed per machine
+    and instant, running totals are taken over the instants in time slices,
+    and the total just before ``timestamp - 1 h`` comes from an as-of lookup
+    along the same timeline. No task holds a whole machine-hour, however busy.
     """
-    hour_us = 3_600_000_000
     rows = T.silver(spark, tables).select(*ORDER_COLUMNS, "temperature", "vibration")
-    rows = rows.withColumn("_us", F.unix_micros("timestamp")).withColumn(
-        "_slice", F.floor(F.col("_us") / F.lit(hour_us)).cast("bigint")
+    stats = []
+    for c in ["temperature", "vibration"]:
+        ok = usable(F.col(c))
+        stats += [
+            F.sum(F.when(ok, F.col(c))).cast("double").alias(f"{c}_sum"),
+            F.count(F.when(ok, F.lit(1))).cast("double").alias(f"{c}_n"),
+            F.count(F.when(F.isnan(c), F.lit(1))).cast("double").alias(f"{c}_nan"),
+        ]
+    instants = rows.groupBy(KEY, "timestamp").agg(
+        F.count(F.lit(1)).cast("double").alias("rows"), *stats
     )
-    both = rows.withColumn("_own", F.lit(True)).unionByName(
-        rows.withColumn("_slice", F.col("_slice") + 1).withColumn("_own", F.lit(False))
+    measures = [c for c in instants.columns if c not in (KEY, "timestamp")]
+    totals = running_totals(instants.na.fill(0.0, measures), measures, slice_rows)
+    hour = F.expr("INTERVAL 1 HOUR")
+    probes = totals.select(KEY, (F.col("timestamp") - hour).alias("at"))
+    before = totals_before(totals, probes, measures, slice_rows).select(
+        KEY,
+        (F.col("at") + hour).alias("timestamp"),
+        *[F.col(f"cum_{c}").alias(f"before_{c}") for c in measures],
     )
-    frame = Window.partitionBy(KEY, "_slice").orderBy("_us").rangeBetween(-hour_us, 0)
-    out = both.select(
-        "*",
-        F.count(F.lit(1)).over(frame).alias("window_events"),
-        F.avg("temperature").over(frame).alias("rolling_avg_temperature"),
-        F.avg("vibration").over(frame).alias("rolling_avg_vibration"),
+    windows = totals.join(before, [KEY, "timestamp"])
+
+    def inside(c: str):
+        return F.col(f"cum_{c}") - F.col(f"before_{c}")
+
+    def mean(c: str):
+        return F.when(inside(f"{c}_nan") > 0, F.lit(float("nan"))).when(
+            inside(f"{c}_n") > 0, inside(f"{c}_sum") / inside(f"{c}_n")
+        )
+
+    per_instant = windows.select(
+        KEY,
+        "timestamp",
+        F.round(inside("rows")).cast("bigint").alias("window_events"),
+        mean("temperature").alias("rolling_avg_temperature"),
+        mean("vibration").alias("rolling_avg_vibration"),
     )
-    return out.where(F.col("_own")).select(
+    return rows.join(per_instant, [KEY, "timestamp"]).select(
         *ORDER_COLUMNS, "window_events", "rolling_avg_temperature", "rolling_avg_vibration"
     )
 

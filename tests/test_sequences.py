@@ -25,3 +25,10 @@ def test_tiny_slices_change_nothing(spark, name, slice_rows):
 def test_tiny_slices_on_odd_rows(spark):
     tables = tables_dir("odd")
     assert_matches_sql(timeseries.failure_episodes(spark, tables, slice_rows=2), "failure_episodes", tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rolling_windows_with_tiny_slices(spark, folder):
+    tables = tables_dir(folder)
+    out = timeseries.rolling_hour_averages(spark, tables, slice_rows=2)
+    assert_matches_sql(out, "rolling_hour_averages", tables)
