@@ -1,8 +1,8 @@
-"""Running totals and as-of lookups along each machine's timeline, in time slices.
+"""Running totals along each machine's timeline, in time slices.
 
-Both follow the slicing of :mod:`millstream.operators.sequences`: a window
-per (machine, slice) does the local work, and per-slice summaries (one row
-per slice) carry totals or last values across slice edges.
+Slicing follows :mod:`millstream.operators.sequences`: a window per
+(machine, slice) sums locally, and per-slice totals (one row per slice) give
+each slice the sum of all earlier slices.
 """
 
 from collections.abc import Sequence
@@ -13,89 +13,37 @@ from pyspark.sql import functions as F
 from millstream.operators.sequences import KEY, SLICE_ROWS, with_slices
 
 
-def running_totals(df: DataFrame, columns: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over the machine's rows up to this one.
+def running_totals(
+    df: DataFrame,
+    columns: Sequence[str],
+    slice_rows: int = SLICE_ROWS,
+    order: Sequence[str] = ("timestamp",),
+) -> DataFrame:
+    """Add ``cum_<c>``: the sum of ``c`` over the machine's rows up to and including this one.
 
-    Rows must be unique per machine and ``timestamp``; they are taken in
-    timestamp order.
+    Rows are taken in ``order`` (which starts with ``timestamp``) and must be
+    unique per machine in that order.
     """
     columns = list(columns)
     sliced = with_slices(df, slice_rows)
     upto = (
         Window.partitionBy(KEY, "_slice")
-        .orderBy("timestamp")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sliced.select(
-        "*", *[F.sum(c).over(upto).alias(f"_local_{c}") for c in columns]
-    )
+    local = sliced.select("*", *[F.sum(c).over(upto).alias(f"_local_{c}") for c in columns])
     per_slice = sliced.groupBy(KEY, "_slice").agg(*[F.sum(c).alias(f"_slice_{c}") for c in columns])
     before = Window.partitionBy(KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         KEY,
         "_slice",
-        *[F.coalesce(F.sum(f"_slice_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in columns],
+        *[
+            F.coalesce(F.sum(f"_slice_{c}").over(before), F.lit(0)).alias(f"_offset_{c}")
+            for c in columns
+        ],
     )
     out = local.join(offsets, [KEY, "_slice"])
     return out.select(
         *df.columns,
         *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"cum_{c}") for c in columns],
     )
-
-
-def totals_before(
-    points: DataFrame,
-    probes: DataFrame,
-    columns: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """For each probe ``(machine_id, at)``: the ``cum_<c>`` of the machine's last point before ``at``.
-
-    ``points`` holds ``machine_id``, ``timestamp`` and the ``cum_<c>`` running
-    totals; a probe with no earlier point gets zeros. Points at exactly
-    ``at`` are not counted. Probes and points are merged into one timeline
-    and the last totals are carried forward, so no range join is needed.
-    """
-    cums = [f"cum_{c}" for c in columns]
-    merged = points.select(
-        KEY, "timestamp", F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("at"), *cums
-    ).unionByName(
-        probes.select(
-            KEY,
-            F.col("at").alias("timestamp"),
-            F.lit(0).alias("_kind"),
-            "at",
-            *[F.lit(None).cast("double").alias(c) for c in cums],
-        )
-    )
-    sliced = with_slices(merged, slice_rows)
-    order = ["timestamp", "_kind"]
-    upto = (
-        Window.partitionBy(KEY, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    filled = sliced.select(
-        KEY, "_slice", "_kind", "at", *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in cums]
-    )
-    tails = (
-        sliced.where(F.col("_kind") == 1)
-        .groupBy(KEY, "_slice")
-        .agg(F.max(F.struct("timestamp", *cums)).alias("_tail"))
-    )
-    # Per slice, the last totals of all earlier slices; slices holding only
-    # probes take them from further back.
-    earlier = Window.partitionBy(KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = sliced.select(KEY, "_slice").distinct()
-    carry = all_slices.join(tails, [KEY, "_slice"], "left").select(
-        KEY, "_slice", F.last("_tail", ignorenulls=True).over(earlier).alias("_carry")
-    )
-    out = filled.where(F.col("_kind") == 0).join(carry, [KEY, "_slice"], "left")
-    return out.select(
-        KEY,
-        "at",
-        *[
-            F.coalesce(F.col(c), F.col(f"_carry.{c}"), F.lit(0.0)).alias(c)
-            for c in cums
-        ],
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from millstream.functions.rules import usable
-from millstream.operators.running import running_totals, totals_before
+from millstream.operators.running import running_totals
 from millstream.operators.sequences import (
     KEY,
     SLICE_ROWS,
@@ -137,8 +137,9 @@ def rolling_hour_averages(
     is NaN when the window holds a NaN and null when it holds no value. Each
     window is a difference of running totals: readings are summed per machine
     and instant, running totals are taken over the instants in time slices,
-    and the total just before ``timestamp - 1 h`` comes from an as-of lookup
-    along the same timeline. No task holds a whole machine-hour, however busy.
+    and the total just before ``timestamp - 1 h`` comes from a probe placed
+    at that moment in the same timeline. No task holds a whole machine-hour,
+    however busy.
     """
     rows = T.silver(spark, tables).select(*ORDER_COLUMNS, "temperature", "vibration")
     stats = []
@@ -153,15 +154,26 @@ def rolling_hour_averages(
         F.count(F.lit(1)).cast("double").alias("rows"), *stats
     )
     measures = [c for c in instants.columns if c not in (KEY, "timestamp")]
-    totals = running_totals(instants.na.fill(0.0, measures), measures, slice_rows)
     hour = F.expr("INTERVAL 1 HOUR")
-    probes = totals.select(KEY, (F.col("timestamp") - hour).alias("at"))
-    before = totals_before(totals, probes, measures, slice_rows).select(
+    # Each instant also leaves a probe one hour earlier with zero measures,
+    # ordered before any reading at that same moment: the running total at
+    # a probe is then the total of everything strictly before its window.
+    points = instants.na.fill(0.0, measures).withColumn("_probe", F.lit(0))
+    probes = instants.select(
         KEY,
-        (F.col("at") + hour).alias("timestamp"),
+        (F.col("timestamp") - hour).alias("timestamp"),
+        *[F.lit(0.0).alias(c) for c in measures],
+        F.lit(-1).alias("_probe"),
+    )
+    totals = running_totals(
+        points.unionByName(probes), measures, slice_rows, order=("timestamp", "_probe")
+    )
+    before = totals.where(F.col("_probe") == -1).select(
+        KEY,
+        (F.col("timestamp") + hour).alias("timestamp"),
         *[F.col(f"cum_{c}").alias(f"before_{c}") for c in measures],
     )
-    windows = totals.join(before, [KEY, "timestamp"])
+    windows = totals.where(F.col("_probe") == 0).join(before, [KEY, "timestamp"])
 
     def inside(c: str):
         return F.col(f"cum_{c}") - F.col(f"before_{c}")
