@@ -6,10 +6,9 @@ several files while quiet hours are coalesced.
 
 Upserts (:func:`upsert`) replace whole rows by key and insert the rest. Only
 the hour partitions that the source touches, or that hold a row the source
-replaces, are rewritten, with dynamic partition overwrite. The new contents
-are staged first, which also cuts lineage before the target is overwritten.
-A table has a single writer, and an upsert is not atomic across partitions:
-a failed run can be repeated, since upserts are idempotent.
+replaces, are rewritten, with dynamic partition overwrite. A table has a
+single writer, and an upsert is not atomic across partitions: a failed run
+can be repeated, since upserts are idempotent.
 """
 
 from collections.abc import Sequence
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millstream.schemas import PARTS
-from millstream.sources.workspace import scratch_path
 
 
 def table_path(tables: str, name: str) -> str:
@@ -113,14 +111,26 @@ def upsert(
         F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
     ) if len(keys) > 1 else source.select(*keys).where(F.col(keys[0]).isNotNull())
 
-    touched = source.select(*parts)
     if rows_move is None:
         rows_move = not set(parts) <= set(keys)
+    source_parts = source.select(*parts).distinct()
+    vacated: list[tuple] = []
+    vacated_parts = None
+    touched = source_parts
     if rows_move:
         # A replaced row may live in another partition than its new version.
-        moved_from = target.select(*keys, *parts).join(source_keys, keys, "left_semi")
-        touched = touched.unionByName(moved_from.select(*parts))
-    touched = touched.distinct()
+        # Partitions that only lose rows are few; list them.
+        moved_from = (
+            target.select(*keys, *parts)
+            .join(source_keys, keys, "left_semi")
+            .select(*parts)
+            .distinct()
+            .join(source_parts, parts, "left_anti")
+        )
+        vacated = [tuple(r) for r in moved_from.collect()]
+        if vacated:
+            vacated_parts = spark.createDataFrame(vacated, source_parts.schema)
+            touched = source_parts.unionByName(vacated_parts)
 
     # The touched partitions number at most the hours in the source plus the
     # hours holding replaced rows: a small table, and broadcasting it lets
@@ -135,22 +145,24 @@ def upsert(
         columns = list(dict.fromkeys([*schema.fieldNames(), *source.columns]))
     new_contents = new_contents.select(*columns)
 
-    if not rows_move:
-        # Every touched partition keeps at least its source rows, so none can
-        # empty. Dynamic overwrite reads the old contents before it commits
-        # the new files, so the target can be rewritten directly.
-        _overwrite_partitions(new_contents, path, parts, fmt)
-        return
-
-    staging = scratch_path(spark, "upsert-staging")
-    write_table(new_contents, staging, "overwrite", parts, fmt)
-    staged = spark.read.format(fmt).load(staging)
-    touched_list = [tuple(r) for r in touched.collect()]
-    present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-    _overwrite_partitions(staged.select(*columns), path, parts, fmt)
-    emptied = [t for t in touched_list if t not in present]
+    # A partition that received source rows keeps them; only a vacated one
+    # can end up empty, and Spark's dynamic overwrite leaves a partition it
+    # writes nothing to alone, so those are found first and emptied after.
+    emptied: list[tuple] = []
+    if vacated:
+        still_held = {
+            tuple(r)
+            for r in kept.join(F.broadcast(vacated_parts), parts, "left_semi")
+            .select(*parts)
+            .distinct()
+            .collect()
+        }
+        emptied = [v for v in vacated if v not in still_held]
+    # Dynamic overwrite reads the old contents before it commits the new
+    # files, so the target can be rewritten directly.
+    _overwrite_partitions(new_contents, path, parts, fmt)
     if emptied:
-        empty = spark.createDataFrame([], staged.drop(*parts).schema)
+        empty = spark.createDataFrame([], new_contents.drop(*parts).schema)
         for values in emptied:
             empty.write.format(fmt).mode("overwrite").save(_partition_dir(path, parts, values))
 
