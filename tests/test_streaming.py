@@ -135,3 +135,12 @@ def test_watermarked_kpis_are_closed_hours(spark, small):
     assert out.columns == GOLD_COLUMNS
     assert out.count() > 0
     assert out.count() == out.select("machine_id", "year", "month", "day", "hour").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_stream_equals_batch_report(spark, folder):
+    from millstream.plans import quality
+
+    tables = tables_dir(folder)
+    streamed = runs.message_quarantine_run(spark, tables)
+    assert_frames_close(streamed, quality.message_quarantine(spark, tables))
