@@ -19,3 +19,22 @@ def test_silver_then_gold_from_the_command_line(spark, small, tmp_path):
     report = run(args, spark)
     assert report["created"] and report["table_rows"] == read_table(spark, gold).count()
     json.dumps(report, default=str)
+
+
+def test_bronze_stream_from_a_landing_folder(spark, small, tmp_path):
+    from millstream.plans import tables as T
+    from millstream.sources.topic import land_topic
+    from millstream.streaming.bronze import bronze_rows
+    from tests.compare import assert_frames_close
+
+    landing = str(tmp_path / "landing")
+    land_topic(T.messages(spark, small), landing, 2)
+    bronze = str(tmp_path / "bronze")
+    args = _parser().parse_args(
+        ["bronze", "--landing", landing, "--bronze", bronze, "--checkpoint", str(tmp_path / "chk"), "--available-now"]
+    )
+    run(args, spark)
+    run(args, spark)
+    from millstream.streaming.bronze import read_bronze
+
+    assert_frames_close(read_bronze(spark, bronze), bronze_rows(T.messages(spark, small)))
