@@ -144,3 +144,19 @@ def test_quarantine_stream_equals_batch_report(spark, folder):
     tables = tables_dir(folder)
     streamed = runs.message_quarantine_run(spark, tables)
     assert_frames_close(streamed, quality.message_quarantine(spark, tables))
+
+
+def test_escaped_status_still_raises_an_alert(spark):
+    # Made-up messages: one spells FAILURE with a unicode escape, one is OK.
+    values = [
+        '{"event_id":"e1","machine_id":"M1","timestamp":"2024-01-01T00:00:00Z","status":"\\u0046AILURE"}',
+        '{"event_id":"e2","machine_id":"M1","timestamp":"2024-01-01T00:00:01Z","status":"OK"}',
+        '{"event_id":"e3","machine_id":"M1","timestamp":"2024-01-01T00:00:02Z","status":"FAILURE"}',
+    ]
+    messages = spark.createDataFrame(
+        [(0, i, dt.datetime(2024, 1, 1), bytearray(v.encode())) for i, v in enumerate(values)],
+        "topic_partition int, topic_offset bigint, broker_ts timestamp, value binary",
+    )
+    machines = spark.createDataFrame([], T.machines(spark, tables_dir("sf0.001")).schema)
+    alerts = monitors.failure_alerts(messages, machines)
+    assert sorted(r.event_id for r in alerts.collect()) == ["e1", "e3"]
