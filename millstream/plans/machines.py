@@ -163,7 +163,7 @@ def limit_breaches(spark: SparkSession, tables: str) -> DataFrame:
             "sensor",
             "reading",
             "max_limit",
-            (F.col("reading") / F.col("max_limit")).alias("ratio"),
+            F.try_divide(F.col("reading"), F.col("max_limit")).alias("ratio"),
         )
     )
 

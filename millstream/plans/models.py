@@ -64,7 +64,7 @@ def _machine_profiles(spark: SparkSession, tables: str) -> DataFrame:
     rows = rows.where(F.greatest(*[F.col(c).isNull() for c in limits]) == F.lit(False))
 
     def load(reading: str, limit: str) -> F.Column:
-        return F.avg(F.when(usable(F.col(reading)), F.col(reading) / F.col(limit)))
+        return F.avg(F.when(usable(F.col(reading)), F.try_divide(F.col(reading), F.col(limit))))
 
     return rows.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -129,9 +129,9 @@ def _risk_frame(spark: SparkSession, tables: str) -> DataFrame:
     hours = gold.join(limits, "machine_id", "left").select(
         "machine_id",
         "hour_start",
-        F.coalesce(F.col("avg_temperature") / F.col("max_temperature"), F.lit(0.0)).alias("temperature_load"),
-        F.coalesce(F.col("avg_vibration") / F.col("max_vibration"), F.lit(0.0)).alias("vibration_load"),
-        F.coalesce(F.col("avg_energy_kw") / F.col("max_energy_kw"), F.lit(0.0)).alias("energy_load"),
+        F.coalesce(F.try_divide("avg_temperature", "max_temperature"), F.lit(0.0)).alias("temperature_load"),
+        F.coalesce(F.try_divide("avg_vibration", "max_vibration"), F.lit(0.0)).alias("vibration_load"),
+        F.coalesce(F.try_divide("avg_energy_kw", "max_energy_kw"), F.lit(0.0)).alias("energy_load"),
         F.col("failures").cast("double").alias("failures"),
         F.col("alerts").cast("double").alias("alerts"),
         F.col("ok_events").cast("double").alias("ok_events"),
@@ -316,6 +316,8 @@ def status_classifier(
     ok = F.col("status").isin(*STATUSES)
     for c in ["temperature", "vibration", "energy_kw", *limits]:
         ok = ok & usable(F.col(c))
+    for c in limits:
+        ok = ok & (F.col(c) > 0)
     rows = rows.where(ok).select(
         "event_id",
         "machine_id",
