@@ -84,13 +84,13 @@ def calendar_parts(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def hour_key(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """One sortable integer per calendar hour, e.g. 2025010114."""
-    return year * 1000000 + month * 10000 + day * 100 + hour
+    """One sortable integer per calendar hour, e.g. 2025010114 (64-bit, any year)."""
+    return year.cast("bigint") * 1000000 + month * 10000 + day * 100 + hour
 
 
 def parts_hour_start() -> Column:
-    """The UTC hour that the ``year, month, day, hour`` columns name, as a timestamp."""
-    return F.make_timestamp(
+    """The UTC hour that the ``year, month, day, hour`` columns name; null if they name none."""
+    return F.try_make_timestamp(
         *[F.col(p) for p in PARTS], F.lit(0), F.lit(0), F.lit("UTC")
     )
 

@@ -7,6 +7,7 @@ distributed aggregations; scoring runs as column expressions in every task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millstream.functions.messages import parts_hour_start
 from millstream.functions.rules import usable
 from millstream.operators.enrich import catalogue_side
 from millstream.plans import tables as T
@@ -107,7 +108,7 @@ def machine_profile_clusters(
 
 
 def _hour_start_of_parts() -> F.Column:
-    return F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
+    return parts_hour_start()
 
 
 RISK_FEATURES = [
