@@ -20,7 +20,7 @@ from millstream.functions.rules import (
 from millstream.operators.enrich import catalogue_side, enrich_with_machines
 from millstream.operators.quantiles import nearest_rank_percentiles
 from millstream.plans import tables as T
-from millstream.schemas import READINGS, SILVER_COLUMNS, STATUS_OK
+from millstream.schemas import READINGS, SILVER_COLUMNS, STATUS_FAILURE, STATUS_OK
 
 LIMITS = {"temperature": "max_temperature", "vibration": "max_vibration", "energy_kw": "max_energy_kw"}
 
@@ -229,3 +229,58 @@ def silent_machines(
         silent_minutes.alias("silent_minutes"),
         F.coalesce(F.col("catalogued"), F.lit(False)).alias("catalogued"),
     )
+
+
+def machine_health_board(
+    spark: SparkSession, tables: str, as_of: datetime = SILENCE_AS_OF
+) -> DataFrame:
+    """One row per machine (catalogued or reporting) for a live status board at ``as_of``.
+
+    last_seen and silent_minutes come from silver readings up to ``as_of``;
+    latest_status is the status of the latest of those readings (null when
+    that reading has none; among readings at the same instant, the greatest
+    event id wins); failures_24h counts FAILURE readings in the 24 hours
+    up to ``as_of``; latest_efficiency is from the machine's latest gold hour.
+    Every part is a per-machine aggregation, joined on machine id.
+    """
+    at = F.lit(as_of).cast("timestamp")
+    silver = T.silver(spark, tables).where(F.col("timestamp") <= at)
+    newest = F.struct(
+        F.col("timestamp"), F.col("event_id").isNotNull().alias("_has_id"), F.col("event_id"), "status"
+    )
+    readings = silver.groupBy("machine_id").agg(
+        F.max("timestamp").alias("last_seen"),
+        F.max(newest).getField("status").alias("latest_status"),
+        F.count_if(
+            (F.col("status") == F.lit(STATUS_FAILURE))
+            & (F.col("timestamp") >= at - F.expr("INTERVAL 24 HOURS"))
+        ).alias("failures_24h"),
+    )
+    gold = T.gold(spark, tables)
+    latest_gold = gold.groupBy("machine_id").agg(
+        F.max(F.struct("year", "month", "day", "hour", "efficiency")).getField("efficiency").alias(
+            "latest_efficiency"
+        )
+    )
+    ids = (
+        T.silver(spark, tables)
+        .select("machine_id")
+        .unionByName(T.machines(spark, tables).select("machine_id"))
+        .distinct()
+    )
+    catalogued = T.machines(spark, tables).select("machine_id", F.lit(True).alias("catalogued"))
+    minutes = (F.unix_micros(at) - F.unix_micros("last_seen")).cast("double") / 6e7
+    return (
+        ids.join(catalogued, "machine_id", "left")
+        .join(readings, "machine_id", "left")
+        .join(latest_gold, "machine_id", "left")
+        .select(
+            "machine_id",
+            F.coalesce(F.col("catalogued"), F.lit(False)).alias("catalogued"),
+            "last_seen",
+            minutes.alias("silent_minutes"),
+            "latest_status",
+            F.coalesce(F.col("failures_24h"), F.lit(0)).cast("bigint").alias("failures_24h"),
+            "latest_efficiency",
+        )
+    )
