@@ -8,6 +8,9 @@ that holds a large share of all vertices is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +49,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         now = settled(_star(_star(both, keep_larger=True), keep_larger=False))
+
+
+def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Just enough links of a symmetric matrix to connect all that it connects."""
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        reached = [int(np.argmax(waiting))]
+        waiting[reached[0]] = False
+        for i in reached:
+            found = np.flatnonzero(linked[i] & waiting)
+            waiting[found] = False
+            reached.extend(found.tolist())
+            for j in found.tolist():
+                yield i, j

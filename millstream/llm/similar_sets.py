@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.components import connected_components
+from millstream.llm.components import connected_components, spanning_links
 from millstream.llm.shingles import shingle_hashes, shingle_sets
-from millstream.llm.tables import corpus_table, settled
+from millstream.llm.tables import corpus_table, settled, task_rows
 
 #: Documents that one part of a group holds on average, at most.
 GROUP_ROWS = 256
@@ -126,33 +126,8 @@ def similar_pairs(
     if two is not None:
         side = open_rows < len(one)
         linked &= side[:, None] != side[None, :]
-    waiting = linked.any(axis=1)
-    while waiting.any():
-        reached = [int(np.argmax(waiting))]
-        waiting[reached[0]] = False
-        for i in reached:
-            found = np.flatnonzero(linked[i] & waiting)
-            waiting[found] = False
-            reached.extend(found.tolist())
-            for j in found:
-                yield int(open_rows[i]), int(open_rows[j])
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each value of ``task``, whose rows follow each other."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        tasks = batch.column("task").to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            if held and held[0].column("task")[0].as_py() != tasks[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
+    for i, j in spanning_links(linked):
+        yield int(open_rows[i]), int(open_rows[j])
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -260,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches):
+        for rows in task_rows(batches):
             nodes = rows.column("node").to_numpy()
             side = rows.column("side").to_numpy()
             tokens = [np.frombuffer(x, dtype=np.uint64) for x in rows.column("tokens").to_pylist()]
