@@ -215,42 +215,29 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         tasks.where("one <> two").select("task", F.lit(1).alias("side"), "two.*")
     )
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column("text"), words))
-            # Another text may carry the same id.
-            same = [set_key(t) == k for t, k in zip(found, batch.column("set_key").to_pylist(), strict=True)]
-            tokens = pa.array([t.tobytes() for t in found], pa.binary())
-            out = [batch.column(c) for c in ("node", "family", "band", "part")]
-            yield pa.RecordBatch.from_arrays([*out, tokens], ["node", "family", "band", "part", "tokens"]).filter(
-                pa.array(same, pa.bool_())
-            )
-
-    wanted = members.join(distinct_sets.select("node", "n_shingles", "set_key"), ["node", "n_shingles"])
-    texts = (
-        docs.withColumnRenamed("doc_id", "node")
-        .join(wanted, "node")
-        .select("node", "family", "band", "part", "set_key", "text")
-        .mapInArrow(hashed, "node long, family long, band int, part int, tokens binary")
+    # Texts travel as they are: they take less room than their hashed shingles.
+    wanted = (
+        members.join(distinct_sets.select("node", "n_shingles", "set_key"), ["node", "n_shingles"])
+        .join(sides, ["family", "band", "part"])
+        .select(F.col("node").alias("doc_id"), "set_key", "task", "side")
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in task_rows(batches):
-            nodes = rows.column("node").to_numpy()
-            side = rows.column("side").to_numpy()
-            tokens = [np.frombuffer(x, dtype=np.uint64) for x in rows.column("tokens").to_pylist()]
-            order = np.argsort(side, kind="stable")
-            split = int((side == 0).sum())
-            one = [tokens[i] for i in order[:split]]
-            two = [tokens[i] for i in order[split:]] or None
-            found = [(nodes[order[i]], nodes[order[j]]) for i, j in similar_pairs(one, two, percent)] if one else []
+            nodes, side = rows.column("doc_id").to_numpy(), rows.column("side").to_numpy()
+            tokens = [t for part in rows.column("text").chunks for t in shingle_sets(part, words)]
+            # Another text may carry the same id.
+            own = np.array([set_key(t) == k for t, k in zip(tokens, rows.column("set_key").to_pylist(), strict=True)])
+            one, two = np.flatnonzero(own & (side == 0)), np.flatnonzero(own & (side == 1))
+            order = nodes[np.concatenate([one, two])]
+            others = [tokens[i] for i in two] if side.any() else None
+            found = list(similar_pairs([tokens[i] for i in one], others, percent)) if len(order) > 1 else []
             if found:
-                a, b = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                a, b = np.array(found).T
+                yield pa.RecordBatch.from_arrays([pa.array(order[a]), pa.array(order[b])], ["a", "b"])
 
     links = (
-        texts.join(sides, ["family", "band", "part"])
-        .select("task", "side", "node", "tokens")
+        docs.join(wanted, "doc_id")
         .repartition("task")
         .sortWithinPartitions("task")
         .mapInArrow(compared, "a long, b long")
