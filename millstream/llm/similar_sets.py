@@ -29,6 +29,8 @@ from millstream.llm.tables import corpus_table, settled, task_rows
 
 #: Documents that one part of a group holds on average, at most.
 GROUP_ROWS = 256
+#: Rare shingles looked at beyond those that similar sets have one of in common.
+MORE_SHINGLES = 8
 #: Buckets of the corpus-wide count sketch: 2 to this power.
 SKETCH_BITS = 18
 #: Matrix cells that are held at once while two parts are compared.
@@ -60,8 +62,9 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def rarest(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that any similar set has one of its own among them."""
-    need = len(tokens) + (-percent * len(tokens) // 100) + 1
+    """So many of a set's rarest shingles that it has at least :func:`least_common` of them
+    in common with those of any similar set."""
+    need = len(tokens) + (-percent * len(tokens) // 100) + 1 + MORE_SHINGLES
     if need >= len(tokens):
         return tokens
     order = (levels[tokens >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)) | (
@@ -70,6 +73,12 @@ def rarest(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return tokens[np.argpartition(order, need - 1)[:need]]
 
 
+def least_common(percent: int) -> F.Column:
+    """Rare shingles that a set of ``n_shingles`` shares with each similar set, at least."""
+    smallest = F.ceil(F.col("n_shingles") * (percent * percent) / 10_000 - 1e-9)
+    return F.least(smallest, F.lit(MORE_SHINGLES + 1))
+
+
 def set_key(tokens: np.ndarray) -> bytes:
     """16 bytes that equal sets share."""
     mixed = tokens * np.uint64(0x9FB21C651E98DF25)
@@ -183,7 +192,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     parts = F.ceil(F.col("family.users") / GROUP_ROWS)
     members = settled(
         uses.groupBy("node", "n_shingles")
-        .agg(family.alias("family"))
+        .agg(family.alias("family"), F.count("*").alias("common"))
+        .where(F.col("common") >= least_common(percent))
         .select(
             "node",
             "n_shingles",
