@@ -33,6 +33,8 @@ GROUP_ROWS = 256
 MORE_SHINGLES = 8
 #: Buckets of the corpus-wide count sketch: 2 to this power.
 SKETCH_BITS = 18
+#: Bits of the map of shared shingles, and slots of the list of wanted ids: 2 to these powers.
+MAP_BITS, SLOT_BITS = 24, 20
 #: Matrix cells that are held at once while two parts are compared.
 BLOCK_CELLS = 1 << 24
 
@@ -139,6 +141,17 @@ def similar_pairs(
         yield int(open_rows[i]), int(open_rows[j])
 
 
+def slot_map(tokens: DataFrame) -> np.ndarray:
+    """Whether any ``token`` ends in each of 2 ** ``MAP_BITS`` bit patterns; 2 MB for any table."""
+    slot = F.pmod("token", F.lit(1 << MAP_BITS)) + 1
+    rows = tokens.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = np.zeros(1 << MAP_BITS, dtype=bool)
+    for part, bits in rows.collect():
+        own = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+        found[(part - 1) * len(own) : part * len(own)] = own
+    return found
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets are similar, directly or through others.
 
@@ -166,27 +179,35 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             )
 
     sets = settled(docs.mapInArrow(described, "doc_id long, n_shingles long, set_key binary, rare binary"))
-    distinct_sets = (
+    distinct_sets = settled(
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.first("rare").alias("rare"))
     )
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = [np.frombuffer(x, dtype=np.int64) for x in batch.column("rare").to_pylist()]
-            at = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(rare)), *(batch.column(c).take(pa.array(at)) for c in ("node", "n_shingles"))],
-                    ["token", "node", "n_shingles"],
-                )
-
-    rare = distinct_sets.select("node", "n_shingles", "rare").mapInArrow(
-        unpacked, "token long, node long, n_shingles long"
-    )
-    shared = rare.groupBy("token").agg(F.count("*").alias("users")).where("users > 1")
-    uses = settled(rare.join(shared, "token"))
+    def rare_shingles(wanted: np.ndarray | None = None) -> DataFrame:
+        """A row for each rare shingle of each set, if its slot is wanted."""
+        packed = None if wanted is None else np.packbits(wanted)
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = None if packed is None else np.unpackbits(packed).astype(bool)
+            for batch in batches:
+                rare = [np.frombuffer(x, dtype=np.int64) for x in batch.column("rare").to_pylist()]
+                at = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
+                if not len(at):
+                    continue
+                tokens = np.concatenate(rare)
+                if held is not None:
+                    some = held[tokens & ((1 << MAP_BITS) - 1)]
+                    tokens, at = tokens[some], at[some]
+                own = [batch.column(c).take(pa.array(at)) for c in ("node", "n_shingles")]
+                yield pa.RecordBatch.from_arrays([pa.array(tokens), *own], ["token", "node", "n_shingles"])
+
+        return distinct_sets.select("node", "n_shingles", "rare").mapInArrow(unpacked, "token long, node long, n_shingles long")
+
+    shared = settled(rare_shingles().groupBy("token").agg(F.count("*").alias("users")).where("users > 1"))
+    # Most rare shingles stand in one document only; the map keeps them out of the join.
+    uses = settled(rare_shingles(slot_map(shared)).join(shared, "token"))
     family = F.max(F.struct("users", "token"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
     parts = F.ceil(F.col("family.users") / GROUP_ROWS)
@@ -246,8 +267,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 a, b = np.array(found).T
                 yield pa.RecordBatch.from_arrays([pa.array(order[a]), pa.array(order[b])], ["a", "b"])
 
+    # Most texts have no near copy; a list of bounded length keeps them out of the shuffle.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SLOT_BITS)).alias("slot")
+    wanted = settled(wanted)
     links = (
-        docs.join(wanted, "doc_id")
+        docs.withColumn("slot", slot)
+        .join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+        .join(wanted, "doc_id")
+        .select("doc_id", "text", "set_key", "task", "side")
         .repartition("task")
         .sortWithinPartitions("task")
         .mapInArrow(compared, "a long, b long")
