@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from millstream.sources.tables import table_path
-from millstream.sources.workspace import checkpoint_root
+from millstream.sources.workspace import scratch_path
 
 
 def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -18,12 +18,14 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
+    """``df`` computed once and kept as a Parquet table in the shared checkpoint folder.
 
-    Later jobs read the files, so a lost executor repeats no earlier work.
+    Later jobs read the files, so a lost executor repeats no earlier work. Compressed
+    columns take a fraction of the room of a plain checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
