@@ -12,9 +12,9 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +130,7 @@ class PieceEncoder:
         self.words.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.pieces = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.plain = self.by_word and isinstance(self.normalizer[0], normalizers.Prepend)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.broken: set[str] = set()
 
     def _learn(self, words: set[str]) -> None:
@@ -138,7 +138,7 @@ class PieceEncoder:
             self.known, self.broken = {}, set()
         new = [w for w in words if w not in self.known]
         ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update(zip(new, ids, strict=True))
+        self.known.update((w, array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
         # Words made of plain pieces are their pieces; only those with byte pieces need decoding.
         odd = [(w, i) for w, i in zip(new, ids, strict=True) if "".join(map(self.pieces.__getitem__, i)) != w]
         back = self.words.decode_batch([i for _, i in odd], skip_special_tokens=False)
@@ -156,7 +156,7 @@ class PieceEncoder:
             self._learn(words)
             if not words <= self.known.keys():  # what was known has just been dropped
                 self._learn(words)
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, p)), dtype=np.int32) for p in parts]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.int32) for p in parts]
         return ids, [not self.broken or self.broken.isdisjoint(p) for p in parts]
 
 
