@@ -1,28 +1,17 @@
 """Joining readings to the machine catalogue."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millstream.schemas import MACHINE_ATTRIBUTES
 
-# The catalogue is broadcast only below this many rows; beyond it the join is
-# left to the planner (a shuffle join, or a runtime broadcast by AQE).
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def catalogue_side(machines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The catalogue columns to join, hinted for broadcast when its size allows.
+    """The catalogue columns to join.
 
-    The row count is checked first, so the hint never ships an unbounded table.
-    Streaming reads are never counted.
+    There is no hint: the planner broadcasts the catalogue if its size in bytes allows,
+    also at run time.
     """
-    cols = ["machine_id", *(columns if columns is not None else MACHINE_ATTRIBUTES)]
-    side = machines.select(*cols)
-    if machines.isStreaming:
-        return side
-    if side.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        return F.broadcast(side)
-    return side
+    return machines.select("machine_id", *(columns if columns is not None else MACHINE_ATTRIBUTES))
 
 
 def enrich_with_machines(

@@ -241,28 +241,26 @@ def reading_anomaly_model(spark: SparkSession, tables: str, ridge: float = 1e-6)
 
 
 FORECAST_HOURS = 3
-HISTORY_HOURS = 24
 
 
 def energy_forecast(
-    spark: SparkSession, tables: str, horizon: int = FORECAST_HOURS, history: int = HISTORY_HOURS
+    spark: SparkSession, tables: str, horizon: int = FORECAST_HOURS
 ) -> DataFrame:
     """Forecast each machine's hourly mean energy draw for the next ``horizon`` hours.
 
-    A least-squares trend over the machine's last ``history`` hours of gold
-    (from five sums, one aggregation) is extended past its latest hour;
+    A least-squares trend over all of the machine's hours in gold (from five
+    sums, one aggregation) is extended past its latest hour;
     with fewer than three hours of history the forecast is their mean.
     """
-    gold = T.gold(spark, tables).distinct().where(usable(F.col("avg_energy_kw")))
+    gold = T.gold(spark, tables).where(usable(F.col("avg_energy_kw")))
     hours = gold.select(
         "machine_id",
         (F.unix_seconds(_hour_start_of_parts()) / F.lit(3600.0)).alias("t"),
         F.col("avg_energy_kw").alias("y"),
     )
     last = hours.groupBy("machine_id").agg(F.max("t").alias("t_last"))
-    recent = hours.join(last, "machine_id").where(F.col("t") > F.col("t_last") - F.lit(float(history)))
     x = F.col("t") - F.col("t_last")
-    fit = recent.groupBy("machine_id", "t_last").agg(
+    fit = hours.join(last, "machine_id").groupBy("machine_id", "t_last").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),
         F.sum("y").alias("sy"),

@@ -26,22 +26,6 @@ class RefreshReport:
     table_rows: int | None = None
 
 
-def clean_window(
-    bronze: DataFrame,
-    as_of: datetime,
-    hours: float,
-    processed_at: datetime,
-    machines: DataFrame | None = None,
-    partitioned: bool = True,
-) -> DataFrame:
-    """Silver rows for the bronze rows of ``[as_of - hours, ...)``, optionally enriched."""
-    window = lookback_filter(bronze, as_of, hours, partitioned=partitioned)
-    rows = to_silver(window, processed_at).select(*SILVER_COLUMNS)
-    if machines is not None:
-        rows = enrich_with_machines(rows, machines)
-    return rows
-
-
 def refresh_silver(
     spark: SparkSession,
     bronze_path: str,
@@ -77,19 +61,21 @@ def refresh_silver(
         window = bronze
     else:
         window = lookback_filter(bronze, as_of, hours, partitioned=prune_partitions)
-    window = window.persist(StorageLevel.MEMORY_AND_DISK)
+    window_rows = window.count()
+    since = "all time" if hours is None else f"{as_of} - {hours} h"
+    log(f"silver refresh: {window_rows} bronze rows since {since}")
+    if window_rows == 0:
+        return RefreshReport(0, False, False)
+    rows = to_silver(window, processed_at).select(*SILVER_COLUMNS)
+    if machines is not None:
+        rows = enrich_with_machines(rows, machines)
+    if hours is not None:
+        # Every job of the upsert reads the cleaned window; a whole bronze table is too large to keep.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        window_rows = window.count()
-        since = "all time" if hours is None else f"{as_of} - {hours} h"
-        log(f"silver refresh: {window_rows} bronze rows since {since}")
-        if window_rows == 0:
-            return RefreshReport(0, False, False)
-        rows = to_silver(window, processed_at).select(*SILVER_COLUMNS)
-        if machines is not None:
-            rows = enrich_with_machines(rows, machines)
         created = create_or_upsert(
             spark, silver_path, rows, ["event_id"], PARTS, SILVER_SCHEMA, create_mode="overwrite"
         )
         return RefreshReport(window_rows, True, created)
     finally:
-        window.unpersist()
+        rows.unpersist()

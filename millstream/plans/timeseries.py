@@ -5,6 +5,8 @@ so that a machine with a large share of the readings is spread over many tasks.
 """
 
 import pandas as pd
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -317,12 +319,13 @@ def reading_outliers(spark: SparkSession, tables: str, sigmas: float = 3.0) -> D
 
 
 def robust_sensor_baseline(
-    spark: SparkSession, tables: str, sigmas: float = 3.0, max_passes: int = 1000
+    spark: SparkSession, tables: str, sigmas: float = 3.0
 ) -> DataFrame:
     """Per machine, the mean and deviation of OK temperatures after repeated 3-sigma trimming.
 
     Every pass is one distributed aggregation over the values still kept;
-    a machine stops at its first pass that discards nothing. The kept values
+    a machine stops at its first pass that discards nothing. Equal values are
+    never discarded, whatever rounding does to their mean. The kept values
     are checkpointed each pass, so the plan does not grow with the passes.
     """
     checkpoint_root(spark)
@@ -334,16 +337,18 @@ def robust_sensor_baseline(
     totals = values.groupBy(KEY).agg(F.count(F.lit(1)).alias("_total"))
     kept = values
     done = None
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         stats = kept.groupBy(KEY).agg(
             F.avg("v").alias("baseline_mean"),
             F.stddev_pop("v").alias("baseline_sd"),
             F.count(F.lit(1)).alias("kept"),
+            (F.min("v") < F.max("v")).alias("_differ"),
         )
-        far = F.abs(F.col("v") - F.col("baseline_mean")) > F.lit(sigmas) * F.col("baseline_sd")
+        distance = F.abs(F.col("v") - F.col("baseline_mean"))
+        far = F.col("_differ") & (distance > F.lit(sigmas) * F.col("baseline_sd"))
         marked = kept.join(stats, KEY).withColumn("_far", far)
         dropped = marked.groupBy(KEY).agg(F.count_if("_far").alias("_dropped"))
-        settled = stats.join(dropped, KEY).where(F.col("_dropped") == 0).drop("_dropped")
+        settled = stats.join(dropped, KEY).where(F.col("_dropped") == 0).drop("_dropped", "_differ")
         settled = settled.withColumn("passes", F.lit(number)).checkpoint()
         done = settled if done is None else done.unionByName(settled)
         kept = (

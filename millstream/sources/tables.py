@@ -34,13 +34,28 @@ def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Current contents of a table; a declared schema skips inference."""
+    """Current contents of a table with every column it has.
+
+    A declared schema skips the search for columns and reads only its own.
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
+    elif fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
     return reader.load(path)
 
 
+def full_schema(
+    spark: SparkSession, path: str, declared: T.StructType | None = None, fmt: str = "parquet"
+) -> T.StructType:
+    """The declared columns of a table, then those that earlier writes added."""
+    stored = read_table(spark, path, fmt=fmt).schema
+    fields = list(declared.fields) if declared is not None else []
+    names = {f.name for f in fields}
+    return T.StructType([*fields, *(f for f in stored.fields if f.name not in names)])
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """Whether a readable table exists at ``path``."""
     try:
@@ -95,18 +110,25 @@ def upsert(
     Target rows whose keys equal a source row's are replaced whole, even when
     the source row lies in another partition; all other target rows stay,
     including rows with null keys (null never equals anything). Source keys
-    must be unique. New source columns are added to the table; target-only
-    columns are null on replaced rows. A partition that loses all its rows
-    is emptied.
+    must be unique. New source columns are added to the table; replaced rows
+    keep their values in columns that the source doesn't have. A partition
+    that loses all its rows is emptied. Tables in formats with a ``MERGE`` of
+    their own are refused: their files must not be rewritten from outside.
 
     ``rows_move=False`` states that a key's partition never changes (the
     partition columns derive from the key), which spares a scan of the
     target's keys; by default that is assumed only when the key contains the
     partition columns.
     """
+    if fmt != "parquet":
+        raise ValueError(f"use MERGE to upsert into a {fmt} table")
     keys = list(keys)
     parts = list(parts)
+    schema = full_schema(spark, path, schema, fmt)
     target = read_table(spark, path, schema, fmt)
+    kept_columns = [c for c in target.columns if c not in source.columns]
+    if kept_columns:
+        source = source.join(target.select(*keys, *kept_columns), keys, "left")
     source_keys = source.select(*keys).where(
         F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
     ) if len(keys) > 1 else source.select(*keys).where(F.col(keys[0]).isNotNull())
@@ -139,11 +161,7 @@ def upsert(
         source_keys, keys, "left_anti"
     )
     new_contents = kept.unionByName(source, allowMissingColumns=True)
-    if schema is None:
-        columns = list(dict.fromkeys([*target.columns, *source.columns]))
-    else:
-        columns = list(dict.fromkeys([*schema.fieldNames(), *source.columns]))
-    new_contents = new_contents.select(*columns)
+    new_contents = new_contents.select(*dict.fromkeys([*schema.fieldNames(), *source.columns]))
 
     # A partition that received source rows keeps them; only a vacated one
     # can end up empty, and Spark's dynamic overwrite leaves a partition it

@@ -6,6 +6,8 @@ read from Kafka; a landing folder of Parquet files (what a topic archiver
 writes) works the same way offline.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,30 +75,35 @@ def topic_stream(
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
-def land_rows(rows: DataFrame, folder: str, files: int, order: list[str]) -> None:
-    """Write rows into a landing folder as ``files`` Parquet files of consecutive ``order`` ranges."""
-    (
-        rows.repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
-        .write.mode("errorifexists")
-        .parquet(folder)
-    )
+# Rows in a landing file, at most about so many, and files of a landing folder at least.
+FILE_ROWS = 1_000_000
+LEAST_FILES = 4
 
 
-def land_topic(messages: DataFrame, folder: str, files: int) -> None:
-    """Write topic messages into a landing folder as ``files`` Parquet files.
+def land_rows(rows: DataFrame, folder: str, time: str) -> None:
+    """Write rows into a new landing folder, a Parquet file for each range of ``time``.
 
-    Files hold consecutive ranges of arrival time, as an archiver that rolls
-    its files over time would write them, so a stream that reads the folder
-    one file at a time consumes the topic in several micro-batches, oldest
-    first.
+    The files are written one after the other, so their modification times rise
+    and a stream reads them in this order. Their number grows with the rows.
     """
-    land_rows(
-        messages.select(*MESSAGE_COLUMNS),
-        folder,
-        files,
-        ["broker_ts", "topic_partition", "topic_offset"],
-    )
+    files = max(LEAST_FILES, math.ceil(rows.count() / FILE_ROWS))
+    at = F.unix_micros(time)
+    shares = [k / files for k in range(1, files)]
+    cuts = sorted(set(rows.select(F.percentile_approx(at, shares, 10 * files)).first()[0] or []))
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        after = (at > low) if low is not None else F.lit(True)
+        until = (at <= high) if high is not None else F.lit(True)
+        missing = at.isNull() if low is None else F.lit(False)
+        rows.where((after & until) | missing).coalesce(1).write.mode("append").parquet(folder)
+
+
+def land_topic(messages: DataFrame, folder: str) -> None:
+    """Write topic messages into a landing folder by arrival time.
+
+    A stream that reads the folder one file at a time consumes the topic in
+    several micro-batches, oldest first.
+    """
+    land_rows(messages.select(*MESSAGE_COLUMNS), folder, "broker_ts")
 
 
 def publish(messages: DataFrame, path: str | None = None, kafka: dict[str, str] | None = None):

@@ -28,7 +28,7 @@ def test_bronze_stream_from_a_landing_folder(spark, small, tmp_path):
     from tests.compare import assert_frames_close
 
     landing = str(tmp_path / "landing")
-    land_topic(T.messages(spark, small), landing, 2)
+    land_topic(T.messages(spark, small), landing)
     bronze = str(tmp_path / "bronze")
     args = _parser().parse_args(
         ["bronze", "--landing", landing, "--bronze", bronze, "--checkpoint", str(tmp_path / "chk"), "--available-now"]

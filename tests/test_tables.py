@@ -94,3 +94,46 @@ def test_processed_at_is_one_value_per_run(spark, small, tmp_path):
     )
     stamps = {r.processed_at for r in read_table(spark, silver).select("processed_at").distinct().collect()}
     assert stamps == {dt.datetime(2030, 1, 1)}
+
+
+def test_later_refreshes_keep_added_columns(spark, small, tmp_path):
+    """An enriched refresh, then a second one and a plain one: kept rows stay as they are."""
+    from millstream.plans.silver import refresh_silver
+    from millstream.sources.tables import table_path
+
+    silver, bronze = str(tmp_path / "silver"), table_path(small, "bronze_events")
+    machines = T.machines(spark, small)
+    end = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
+    refresh_silver(spark, bronze, silver, end, 24, machines=machines, prune_partitions=False)
+    columns = ["event_id", "location", "model"]
+    before = {tuple(r) for r in read_table(spark, silver).select(*columns).collect()}
+    assert any(location for _, location, _ in before)
+    for known in (machines, None):
+        refresh_silver(spark, bronze, silver, end, 2, machines=known, prune_partitions=False)
+        assert {tuple(r) for r in read_table(spark, silver).select(*columns).collect()} == before
+
+
+def test_landing_files_follow_each_other_in_time(spark, small, tmp_path):
+    import os
+
+    from millstream.sources.topic import land_topic
+
+    folder = str(tmp_path / "landing")
+    messages = T.messages(spark, small)
+    land_topic(messages, folder)
+    assert spark.read.parquet(folder).count() == messages.count()
+    files = sorted((f for f in os.listdir(folder) if f.endswith(".parquet")), key=lambda f: os.stat(f"{folder}/{f}").st_mtime_ns)
+    spans = [spark.read.parquet(f"{folder}/{f}").agg(F.min("broker_ts"), F.max("broker_ts")).first() for f in files]
+    assert len(files) >= 4
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_equal_readings_are_a_baseline(spark, tmp_path):
+    """Three readings of 60.05 have a mean that is off by one rounding step."""
+    from millstream.plans.timeseries import robust_sensor_baseline
+    from millstream.schemas import SILVER_SCHEMA
+
+    at = dt.datetime(2025, 1, 1)
+    rows = [{"event_id": str(i), "machine_id": "M", "timestamp": at, "temperature": 60.05, "status": "OK"} for i in range(3)]
+    spark.createDataFrame(rows, SILVER_SCHEMA).write.parquet(str(tmp_path / "silver_events.parquet"))
+    assert [(r.machine_id, r.kept, r.removed) for r in robust_sensor_baseline(spark, str(tmp_path)).collect()] == [("M", 3, 0)]
