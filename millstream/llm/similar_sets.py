@@ -29,8 +29,6 @@ from millstream.llm.tables import corpus_table, settled, task_rows
 
 #: Documents that one part of a group holds on average, at most.
 GROUP_ROWS = 256
-#: Times that groups which share shingles are merged into the largest of them.
-MERGES = 3
 #: Rare shingles looked at beyond those that similar sets have one of in common.
 MORE_SHINGLES = 8
 #: Buckets of the corpus-wide count sketch: 2 to this power.
@@ -210,28 +208,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = settled(rare_shingles().groupBy("token").agg(F.count("*").alias("users")).where("users > 1"))
     # Most rare shingles stand in one document only; the map keeps them out of the join.
     uses = settled(rare_shingles(slot_map(shared)).join(shared, "token"))
-    # Each document starts in the group of its most shared shingle, then joins the largest
-    # group that any of its shingles leads to, so that similar documents end up together.
-    key = ["node", "n_shingles"]
-    chosen = settled(
-        uses.groupBy(*key)
-        .agg(F.max(F.struct("users", "token")).alias("top"), F.count("*").alias("common"))
-        .where(F.col("common") >= least_common(percent))
-        .select(*key, F.col("top.token").alias("family"))
-    )
-    for _ in range(MERGES):
-        sizes = chosen.groupBy("family").agg(F.count("*").alias("size"))
-        near = uses.join(chosen.join(sizes, "family"), key)
-        largest = near.groupBy("token").agg(F.max(F.struct("size", "family")).alias("top"))
-        chosen = settled(
-            near.select(*key, "token").join(largest, "token").groupBy(*key).agg(F.max("top").alias("top")).select(*key, "top.family")
-        )
+    family = F.max(F.struct("users", "token"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
-    chosen = chosen.withColumn("band", band)
-    sizes = chosen.groupBy("family", "band").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    parts = F.ceil(F.col("family.users") / GROUP_ROWS)
     members = settled(
-        chosen.join(sizes, ["family", "band"]).select(
-            *key, "family", "band", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")
+        uses.groupBy("node", "n_shingles")
+        .agg(family.alias("family"), F.count("*").alias("common"))
+        .where(F.col("common") >= least_common(percent))
+        .select(
+            "node",
+            "n_shingles",
+            F.col("family.token").alias("family"),
+            band.alias("band"),
+            F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"),
         )
     )
     # The matrix: which families have which rare shingles, and so which pairs may be similar.
