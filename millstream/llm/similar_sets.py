@@ -1,16 +1,15 @@
-"""Exact Jaccard self-join of documents on word shingles, by a token-group matrix.
-
-Documents with equal shingle sets count once. The others are partitioned into
-groups of similar documents: a document joins the group of the most shared of
-its rarest shingles, and a large group is cut by set size and a hash into parts
-of about ``GROUP_ROWS`` documents. A pair of parts is compared only if their
-documents share one of those rare shingles, which two sets above the threshold
-always do. There each document is first held against the union of the other
-part's shingles; only documents whose overlap with that union could still reach
-the threshold are compared with the part's members, exactly.
-
-Which shingles are rare comes from a count sketch of fixed size over the whole
-corpus. It only decides an order: results don't depend on it.
+"""Jaccard self-join of documents on word shingles, by a token-group matrix.
+
+Documents with equal shingle sets count once. The others are partitioned into groups of
+similar documents, whose min-hash keys meet. Each document is first compared with the
+leader of its group, which connects most near copies at the cost of one comparison
+each. Only keys under which unconnected documents still meet need more: there the
+documents are cut into blocks, each document is held against the union of the other
+block's shingles, and only those whose overlap with that union could still reach the
+threshold are compared with the block's members.
+
+Every comparison is exact. The number of keys follows from the threshold, so that two
+similar sets meet under none of them with a probability of at most ``MISSED``.
 """
 
 from __future__ import annotations
@@ -24,61 +23,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.llm.components import connected_components, spanning_links
-from millstream.llm.shingles import shingle_hashes, shingle_sets
+from millstream.llm.shingles import mixed, shingle_sets
 from millstream.llm.tables import corpus_table, settled, task_rows
 
-#: Documents that one part of a group holds on average, at most.
+#: Documents that a block holds on average, at most.
 GROUP_ROWS = 256
-#: Rare shingles looked at beyond those that similar sets have one of in common.
-MORE_SHINGLES = 8
-#: Buckets of the corpus-wide count sketch: 2 to this power.
-SKETCH_BITS = 18
-#: Bits of the map of shared shingles, and slots of the list of wanted ids: 2 to these powers.
-MAP_BITS, SLOT_BITS = 24, 20
-#: Matrix cells that are held at once while two parts are compared.
+#: Least hashes that make up one key.
+KEY_HASHES = 3
+#: Chance that two sets right at the threshold have no key in common.
+MISSED = 1e-10
+#: Leaders that a document is compared with before whole groups are. Results don't depend on it.
+LEADERS = 2
+#: Slots of the list of wanted ids: 2 to this power.
+SLOT_BITS = 20
+#: Matrix cells that are held at once while two blocks are compared.
 BLOCK_CELLS = 1 << 24
 
 
-def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """How common each sketch bucket's shingles are in all texts, on a log scale.
-
-    The driver gets one number per bucket, whatever the size of the corpus.
-    """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
-        for batch in batches:
-            for hashes in shingle_hashes(batch.column(0), words):
-                total += np.bincount(hashes >> np.uint64(64 - SKETCH_BITS), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    counts = (
-        docs.select("text").mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    ).toPandas()
-    levels = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
-    levels[counts["bucket"].to_numpy(dtype=np.int64)] = np.minimum(
-        255, 4 * np.log2(counts["n"].to_numpy(dtype=np.float64) + 1)
-    )
-    return levels
-
-
-def rarest(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that it has at least :func:`least_common` of them
-    in common with those of any similar set."""
-    need = len(tokens) + (-percent * len(tokens) // 100) + 1 + MORE_SHINGLES
-    if need >= len(tokens):
-        return tokens
-    order = (levels[tokens >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)) | (
-        tokens & np.uint64((1 << 56) - 1)
-    )
-    return tokens[np.argpartition(order, need - 1)[:need]]
+def key_steps(percent: int) -> np.ndarray:
+    """A multiplier for each hash of each key, one row per key."""
+    keys = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** KEY_HASHES)) if percent < 100 else 1
+    return mixed(np.arange(1, keys * KEY_HASHES + 1, dtype=np.uint64)).reshape(keys, KEY_HASHES) | np.uint64(1)
 
 
-def least_common(percent: int) -> F.Column:
-    """Rare shingles that a set of ``n_shingles`` shares with each similar set, at least."""
-    smallest = F.ceil(F.col("n_shingles") * (percent * percent) / 10_000 - 1e-9)
-    return F.least(smallest, F.lit(MORE_SHINGLES + 1))
+def group_keys(tokens: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Keys that similar sets are likely to share: the least hashes under several orders."""
+    least = np.full(steps.size, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for start in range(0, len(tokens), 1024):
+        np.minimum(least, (tokens[start : start + 1024] * steps.reshape(-1, 1)).min(axis=1), out=least)
+    return mixed((mixed(least.reshape(steps.shape)) * steps).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def set_key(tokens: np.ndarray) -> bytes:
@@ -141,117 +114,12 @@ def similar_pairs(
         yield int(open_rows[i]), int(open_rows[j])
 
 
-def slot_map(tokens: DataFrame) -> np.ndarray:
-    """Whether any ``token`` ends in each of 2 ** ``MAP_BITS`` bit patterns; 2 MB for any table."""
-    slot = F.pmod("token", F.lit(1 << MAP_BITS)) + 1
-    rows = tokens.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    found = np.zeros(1 << MAP_BITS, dtype=bool)
-    for part, bits in rows.collect():
-        own = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
-        found[(part - 1) * len(own) : part * len(own)] = own
-    return found
-
-
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents whose shingle sets are similar, directly or through others.
+def linked_texts(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the two sides of each task, or within its only side.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Two documents
-    link if ``100 * |A & B| >= percent * |A | B|`` for their sets of distinct
-    ``words``-word shingles (shorter texts: the whole word sequence). Returns one row
-    per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    doc_id that links reach. Null and empty texts link with nothing. Rows that share
-    a doc_id count as one document with several texts; a null doc_id keeps its row,
-    links with nothing and has a null component.
+    ``wanted`` has ``doc_id``, ``set_key``, ``task`` and ``side`` (0 or 1). Texts travel
+    as they are: they take less room than their hashed shingles.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    levels = shingle_levels(docs, words)
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys, rare = [], [], []
-            for tokens in shingle_sets(batch.column(1), words):
-                sizes.append(len(tokens))
-                keys.append(set_key(tokens))
-                rare.append(rarest(tokens, levels, percent).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(rare, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "rare"],
-            )
-
-    sets = settled(docs.mapInArrow(described, "doc_id long, n_shingles long, set_key binary, rare binary"))
-    distinct_sets = settled(
-        sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.first("rare").alias("rare"))
-    )
-
-    def rare_shingles(wanted: np.ndarray | None = None) -> DataFrame:
-        """A row for each rare shingle of each set, if its slot is wanted."""
-        packed = None if wanted is None else np.packbits(wanted)
-
-        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = None if packed is None else np.unpackbits(packed).astype(bool)
-            for batch in batches:
-                rare = [np.frombuffer(x, dtype=np.int64) for x in batch.column("rare").to_pylist()]
-                at = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
-                if not len(at):
-                    continue
-                tokens = np.concatenate(rare)
-                if held is not None:
-                    some = held[tokens & ((1 << MAP_BITS) - 1)]
-                    tokens, at = tokens[some], at[some]
-                own = [batch.column(c).take(pa.array(at)) for c in ("node", "n_shingles")]
-                yield pa.RecordBatch.from_arrays([pa.array(tokens), *own], ["token", "node", "n_shingles"])
-
-        return distinct_sets.select("node", "n_shingles", "rare").mapInArrow(unpacked, "token long, node long, n_shingles long")
-
-    shared = settled(rare_shingles().groupBy("token").agg(F.count("*").alias("users")).where("users > 1"))
-    # Most rare shingles stand in one document only; the map keeps them out of the join.
-    uses = settled(rare_shingles(slot_map(shared)).join(shared, "token"))
-    family = F.max(F.struct("users", "token"))
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)).cast("int")
-    parts = F.ceil(F.col("family.users") / GROUP_ROWS)
-    members = settled(
-        uses.groupBy("node", "n_shingles")
-        .agg(family.alias("family"), F.count("*").alias("common"))
-        .where(F.col("common") >= least_common(percent))
-        .select(
-            "node",
-            "n_shingles",
-            F.col("family.token").alias("family"),
-            band.alias("band"),
-            F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"),
-        )
-    )
-    # The matrix: which families have which rare shingles, and so which pairs may be similar.
-    matrix = uses.join(members.select("node", "n_shingles", "family"), ["node", "n_shingles"]).select("token", "family").distinct()
-    pairs = (
-        matrix.join(matrix.withColumnRenamed("family", "other"), "token")
-        .where("family <= other")
-        .select("family", "other")
-        .distinct()
-    )
-    groups = members.groupBy("family", "band", "part").agg(F.count("*").alias("rows"))
-    named = F.struct("family", "band", "part")
-    one = groups.select("family", named.alias("one"), F.col("rows").alias("rows_one"))
-    two = groups.select(F.col("family").alias("other"), named.alias("two"), F.col("rows").alias("rows_two"))
-    tasks = (
-        pairs.join(one, "family")
-        .join(two, "other")
-        .where("abs(one.band - two.band) <= 1")
-        .where("(family < other OR one <= two) AND (one <> two OR rows_one > 1)")
-        .withColumn("task", F.xxhash64("one", "two"))
-    )
-    sides = tasks.select("task", F.lit(0).alias("side"), "one.*").unionByName(
-        tasks.where("one <> two").select("task", F.lit(1).alias("side"), "two.*")
-    )
-
-    # Texts travel as they are: they take less room than their hashed shingles.
-    wanted = (
-        members.join(distinct_sets.select("node", "n_shingles", "set_key"), ["node", "n_shingles"])
-        .join(sides, ["family", "band", "part"])
-        .select(F.col("node").alias("doc_id"), "set_key", "task", "side")
-    )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in task_rows(batches):
@@ -270,7 +138,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Most texts have no near copy; a list of bounded length keeps them out of the shuffle.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SLOT_BITS)).alias("slot")
     wanted = settled(wanted)
-    links = (
+    return settled(
         docs.withColumn("slot", slot)
         .join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
         .join(wanted, "doc_id")
@@ -279,18 +147,134 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .sortWithinPartitions("task")
         .mapInArrow(compared, "a long, b long")
     )
+
+
+def open_keys(uses: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The rows of ``uses`` whose key still joins unconnected documents, with the key's leader.
+
+    Leaders come first in an order of all documents that changes with ``turn``, so that
+    the keys of one group mostly agree on theirs.
+    """
+    found = connected_components(links).withColumnRenamed("vertex", "node")
+    now = uses.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    leader = F.struct(F.xxhash64("node", F.lit(turn)).alias("place"), "node", "set_key", "component")
+    keys = (
+        now.groupBy("key")
+        .agg(F.min(leader).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("key", "leader")
+    )
+    return now.join(keys, "key")
+
+
+def leader_tasks(rows: DataFrame) -> DataFrame:
+    """Each document against one leader that it isn't connected with."""
+    led = settled(
+        rows.where("component <> leader.component")
+        .groupBy("node", "set_key")
+        .agg(F.min("leader").alias("leader"))
+        .select("node", "set_key", F.col("leader.node").alias("leader"), F.col("leader.set_key").alias("leader_key"))
+    )
+    parts = led.groupBy("leader", "leader_key").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    task = F.xxhash64("leader", "leader_key", "part").alias("task")
+    followers = led.join(parts, ["leader", "leader_key"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    leaders = parts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return followers.select(F.col("node").alias("doc_id"), "set_key", task, F.lit(1).alias("side")).unionByName(
+        leaders.select(F.col("leader").alias("doc_id"), F.col("leader_key").alias("set_key"), task, F.lit(0).alias("side"))
+    )
+
+
+def block_tasks(rows: DataFrame) -> DataFrame:
+    """All pairs of blocks that may link unconnected documents of a group.
+
+    Connected documents that fill a block have blocks of their own, which aren't compared
+    with each other; the rest of the group shares blocks.
+    """
+    members = settled(
+        rows.select(F.xxhash64("leader.node", "leader.set_key").alias("team"), "node", "set_key", "component").distinct()
+    )
+    connected = members.groupBy("team", "component").agg(F.count("*").alias("rows"))
+    connected = connected.withColumn("own", F.when(F.col("rows") >= GROUP_ROWS, F.col("component")))
+    large = connected.where("own IS NOT NULL").select("team", "component", "own")
+    kind = F.struct(F.col("own").isNotNull().alias("connected"), F.coalesce("own", F.lit(0)).alias("component")).alias("kind")
+    kinds = settled(connected.groupBy("team", kind).agg(F.ceil(F.sum("rows") / GROUP_ROWS).alias("parts"), F.sum("rows").alias("rows")))
+    placed = (
+        members.join(large, ["team", "component"], "left")
+        .select("team", "node", "set_key", kind)
+        .join(kinds, ["team", "kind"])
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    )
+
+    def numbered(parts: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    one = kinds.select("team", F.col("kind").alias("kind_one"), F.col("parts").alias("parts_one"), "rows")
+    two = kinds.select("team", F.col("kind").alias("kind_two"), F.col("parts").alias("parts_two"))
+    tasks = (
+        one.join(two, "team")
+        .where("kind_one < kind_two OR (kind_one = kind_two AND NOT kind_one.connected AND rows > 1)")
+        .withColumn("part_one", numbered("parts_one"))
+        .withColumn("part_two", numbered("parts_two"))
+        .where("kind_one < kind_two OR part_one <= part_two")
+        .withColumn("task", F.xxhash64("team", "kind_one", "kind_two", "part_one", "part_two"))
+    )
+    same = "kind_one = kind_two AND part_one = part_two"
+    sides = tasks.select("team", F.col("kind_one").alias("kind"), F.col("part_one").alias("part"), "task", F.lit(0).alias("side"))
+    sides = sides.unionByName(
+        tasks.where(f"NOT ({same})").select(
+            "team", F.col("kind_two").alias("kind"), F.col("part_two").alias("part"), "task", F.lit(1).alias("side")
+        )
+    )
+    return placed.join(sides, ["team", "kind", "part"]).select(F.col("node").alias("doc_id"), "set_key", "task", "side")
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents whose shingle sets are similar, directly or through others.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Two documents
+    link if ``100 * |A & B| >= percent * |A | B|`` for their sets of distinct
+    ``words``-word shingles (shorter texts: the whole word sequence). Returns one row
+    per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    doc_id that links reach. Null and empty texts link with nothing. Rows that share
+    a doc_id count as one document with several texts; a null doc_id keeps its row,
+    links with nothing and has a null component.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    steps = key_steps(percent)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, names, keys = [], [], []
+            for tokens in shingle_sets(batch.column(1), words):
+                sizes.append(len(tokens))
+                names.append(set_key(tokens))
+                keys.append(group_keys(tokens, steps))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "keys"],
+            )
+
+    sets = settled(docs.mapInArrow(described, "doc_id long, n_shingles long, set_key binary, keys array<long>"))
+    distinct_sets = settled(
+        sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
+    )
+    uses = distinct_sets.select("node", "set_key", F.explode("keys").alias("key"))
+    shared = uses.groupBy("key").agg(F.count("*").alias("users")).where("users > 1").select("key")
+    uses = settled(uses.join(shared, "key"))
+
     # Texts that share an id belong together.
-    texts_of = sets.join(distinct_sets.select("set_key", "n_shingles", "node"), ["set_key", "n_shingles"])
-    texts_of = texts_of.select("doc_id", "node").where("doc_id IS NOT NULL").distinct()
-    several = texts_of.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1")
-    same_id = texts_of.join(several, "doc_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    found = connected_components(links.unionByName(same_id))
-    classes = (
-        distinct_sets.select("set_key", "n_shingles", "node")
-        .join(found.withColumnRenamed("vertex", "node"), "node", "left")
-        .select("set_key", "n_shingles", F.coalesce("component", "node").alias("component"))
+    texts_of = sets.where("doc_id IS NOT NULL").join(distinct_sets.select("set_key", "node"), "set_key")
+    several = sets.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count_distinct("set_key").alias("texts")).where("texts > 1")
+    links = settled(texts_of.join(several, "doc_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b")).distinct())
+    for turn in range(LEADERS + 1):
+        tasks = (leader_tasks if turn < LEADERS else block_tasks)(settled(open_keys(uses, links, turn)))
+        links = links.unionByName(linked_texts(docs, tasks, words, percent))
+    classes = distinct_sets.select("set_key", "node").join(
+        connected_components(links).withColumnRenamed("vertex", "node"), "node", "left"
     )
-    return sets.join(classes, ["set_key", "n_shingles"], "left").select(
+    return sets.join(classes.select("set_key", F.coalesce("component", "node").alias("component")), "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
 
