@@ -1,7 +1,7 @@
 """Decoding and encoding of machine event messages.
 
 A message value is UTF-8 JSON. Anything that is not a JSON object (broken
-text, invalid UTF-8, arrays, ``null``) decodes to a row of nulls. Inside an
+text, text after the object, invalid UTF-8, arrays, ``null``) decodes to a row of nulls. Inside an
 object, a field that is missing, null, spelled in another case or of the wrong
 JSON type is null; unknown fields are ignored. Text fields keep their text
 untrimmed, readings are doubles (``NaN`` kept) and ``production_count`` is a
@@ -13,11 +13,11 @@ instant, and any other text becomes null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millstream.schemas import EVENT_FIELDS, EVENT_SCHEMA, PARTS
+from millstream.schemas import EVENT_FIELDS, EVENT_SCHEMA, PARTS, READINGS
 
 # Accepted timestamp text: date, 'T', time with optional fraction, optional zone.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Output format for encoded timestamps: microseconds and an explicit offset.
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -37,18 +37,43 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
+def only_object(value: Column, schema: str) -> Column:
+    """The message's one JSON object as ``schema``; null if there is anything else.
+
+    Read as the only element of an array, so that text after the object counts too.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def of_json_type(field: Column, name: str, value: Column) -> Column:
+    """``field`` unless the message holds it as another JSON type that Spark converts.
+
+    Those are quoted NaN and infinities in readings, and booleans, objects and arrays in
+    text. Only values that look like one of these are checked against the message.
+    """
+    quoted = message_text(value).rlike(f'"{name}"\\s*:\\s*"')
+    if name in READINGS:
+        special = F.isnan(field) | (F.abs(field) == F.lit(float("inf")))
+        return F.when(special & quoted, None).otherwise(field)
+    special = field.rlike(r"\A(true\z|false\z|[{\[])")
+    return F.when(special & ~quoted, None).otherwise(field)
+
+
 def decoded_event(value: Column) -> Column:
     """Decode a message value into a struct of the eight event fields.
 
     ``timestamp`` is already parsed to a timestamp. Values that are not a
     JSON object give a struct of nulls.
     """
-    parsed = F.from_json(message_text(value), EVENT_SCHEMA)
+    parsed = only_object(value, EVENT_SCHEMA.simpleString())
     fields = []
     for name in EVENT_FIELDS:
         field = parsed.getField(name)
         if name == "timestamp":
             field = parse_timestamp(field)
+        elif name != "production_count":
+            field = of_json_type(field, name, value)
         fields.append(field.alias(name))
     return F.struct(*fields)
 
@@ -59,7 +84,7 @@ def is_json_object(value: Column, decoded: list[Column] | None = None) -> Column
     With the ``decoded`` field columns of the same message, the extra parse
     runs only for messages whose fields all came out null.
     """
-    parsed_as_map = F.from_json(message_text(value), "map<string,string>").isNotNull()
+    parsed_as_map = only_object(value, "map<string,string>").isNotNull()
     test = F.coalesce(parsed_as_map, F.lit(False))
     if decoded:
         any_field = F.greatest(*[c.isNotNull() for c in decoded])
@@ -99,7 +124,8 @@ def encode_event(df: DataFrame) -> DataFrame:
     """Serialise the eight event fields of each row into a JSON message ``value``.
 
     Null fields are written as JSON null and the timestamp as ISO-8601 UTC with
-    six fractional digits, so that decoding the value returns the same fields.
+    six fractional digits, so that decoding the value returns the same fields. NaN and
+    infinite readings are written without quotes, as numbers.
     """
     body = F.struct(*[F.col(n) for n in EVENT_FIELDS])
     options = {
@@ -107,4 +133,5 @@ def encode_event(df: DataFrame) -> DataFrame:
         "timeZone": "UTC",
         "ignoreNullFields": "false",
     }
-    return df.select(F.to_json(body, options).alias("value"))
+    special = f'"({"|".join(READINGS)})":"(NaN|-?Infinity)"'
+    return df.select(F.regexp_replace(F.to_json(body, options), special, '"$1":$2').alias("value"))

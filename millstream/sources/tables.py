@@ -46,6 +46,13 @@ def read_table(
     return reader.load(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """These columns of a table that a stream maintains; no rows if none were written yet."""
+    if table_exists(spark, path):
+        return read_table(spark, path, schema).select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
+
+
 def full_schema(
     spark: SparkSession, path: str, declared: T.StructType | None = None, fmt: str = "parquet"
 ) -> T.StructType:

@@ -10,14 +10,22 @@ topic; every other message goes on to bronze untouched.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.functions.messages import calendar_parts, decode_messages
 from millstream.plans.quality import quarantine_reason
-from millstream.schemas import PARTS
+from millstream.schemas import MESSAGE_SCHEMA, PARTS
 from millstream.session import prepare
 
-QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "broker_ts", "reason", "value"]
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        *[MESSAGE_SCHEMA[c] for c in ("topic_partition", "topic_offset", "broker_ts")],
+        T.StructField("reason", T.StringType()),
+        MESSAGE_SCHEMA["value"],
+    ]
+)
+QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 
 def quarantined(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ TEXT = ["event_id", "machine_id", "status"]
 READINGS = ["temperature", "vibration", "energy_kw"]
 FIELDS = ["event_id", "machine_id", "timestamp", *READINGS, "status", "production_count"]
 ISO = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))?\Z"
 )
 
 

@@ -47,6 +47,13 @@ def test_decoding_edge_messages(spark):
         b'[{"event_id":"e11"}]',
         b'{"event_id": "\xff\xfe"}',
         b'{"event_id": "e12", "machine_id": "MC',
+        b'{"event_id":"e13","temperature":"NaN","vibration":"Infinity","energy_kw":"-Infinity"}',
+        b'{"event_id":true,"machine_id":{"a":1},"status":["FAILURE"],"temperature":4}',
+        b'{"event_id":"e14","machine_id":"true","status":"{x}","timestamp":"2024-01-01T00:20:00Z\\n"}',
+        b'{"event_id":"e15"} junk',
+        b'{"event_id":"e16"},{"event_id":"e17"}',
+        b' {"event_id":"e18"} ',
+        b"{}",
         b"null",
         b"",
         b"not json",
@@ -62,7 +69,7 @@ def test_decoding_edge_messages(spark):
     assert by_id["e9"].temperature is None and math.isnan(by_id["e9"].vibration)
     assert by_id["e9"].production_count is None and by_id["e8"].production_count is None
     assert by_id["e10"].timestamp is None and by_id["e8"].timestamp is None
-    assert set(by_id) == {"e1", "e5", "e6", "e8", "e9", "e10"}
+    assert set(by_id) == {"e1", "e5", "e6", "e8", "e9", "e10", "e13", "e14", "e18"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -194,7 +201,7 @@ def test_encoding_keeps_nulls_and_nan(spark):
         "event_id string, machine_id string, timestamp timestamp, temperature double, vibration double, energy_kw double, status string, production_count int",
     )
     value = encode_event(df).first().value
-    assert '"vibration":null' in value and '"status":null' in value
+    assert '"temperature":NaN' in value and '"vibration":null' in value and '"status":null' in value
     assert '"timestamp":"2024-01-01T00:00:00.000005+00:00"' in value
     back = decode_messages(encode_event(df).select(F.col("value").cast("binary").alias("value"))).first()
     assert math.isnan(back.temperature) and back.vibration is None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millstream.functions.messages import calendar_parts
 from millstream.plans import tables as T
 from millstream.plans.gold import hourly_kpis
-from millstream.schemas import GOLD_COLUMNS, STATUS_ALERT, STATUS_FAILURE
+from millstream.schemas import GOLD_COLUMNS, MESSAGE_SCHEMA, STATUS_ALERT, STATUS_FAILURE
 from millstream.streaming import monitors, runs, views
 from millstream.streaming.bronze import bronze_rows
 from tests.compare import assert_frames_close
@@ -66,13 +66,13 @@ def test_failure_alerts_equal_batch(spark, small):
 
 def test_trouble_sessions_match_plain_python(spark, small):
     live = runs.streaming_failure_episodes_run(spark, small)
-    rows = (
-        views.valid_events(T.messages(spark, small))
-        .where(F.col("status").isin(STATUS_ALERT, STATUS_FAILURE))
-        .select(*views.EVENT_KEYS, "status")
-        .dropDuplicates(views.EVENT_KEYS)
-        .collect()
-    )
+    first = {}
+    for r in views.valid_events(T.messages(spark, small)).collect():
+        key = (r.event_id, r.machine_id, r.timestamp)
+        place = (r.broker_ts, r.topic_partition, r.topic_offset)
+        if key not in first or place < first[key][0]:
+            first[key] = (place, r)
+    rows = [r for _, r in first.values() if r.status in (STATUS_ALERT, STATUS_FAILURE)]
     gap = dt.timedelta(minutes=10)
     by_machine = {}
     for r in rows:
@@ -160,3 +160,39 @@ def test_escaped_status_still_raises_an_alert(spark):
     machines = spark.createDataFrame([], T.machines(spark, tables_dir("sf0.001")).schema)
     alerts = monitors.failure_alerts(messages, machines)
     assert sorted(r.event_id for r in alerts.collect()) == ["e1", "e3"]
+
+
+def _topic(spark, folder, values):
+    """A topic snapshot of made-up messages, one a minute."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [("t", 0, i, start + dt.timedelta(minutes=i), bytearray(v.encode())) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/machine_messages.parquet")
+    T.machines(spark, tables_dir("sf0.001")).write.parquet(f"{folder}/machines.parquet")
+    return str(folder)
+
+
+def _event(event, time, status):
+    return f'{{"event_id":"{event}","machine_id":"M1","timestamp":"2024-01-01T{time}Z","status":"{status}"}}'
+
+
+def test_first_copy_decides_and_sessions_need_less_than_the_gap(spark, tmp_path):
+    values = [
+        _event("e1", "00:00:00", "OK"),
+        _event("e1", "00:00:00", "FAILURE"),
+        _event("e2", "01:00:00", "ALERT"),
+        _event("e3", "01:10:00", "FAILURE"),
+        _event("e4", "01:19:59.999999", "ALERT"),
+    ]
+    got = runs.streaming_failure_episodes_run(spark, _topic(spark, tmp_path, values)).collect()
+    assert sorted((r.session_start.minute, r.events, r.failures) for r in got) == [(0, 1, 0), (10, 2, 1)]
+    assert max(r.session_end for r in got) == dt.datetime(2024, 1, 1, 1, 29, 59, 999999)
+
+
+def test_streams_without_results_are_empty(spark, tmp_path):
+    clean = _topic(spark, tmp_path / "clean", [_event("e1", "00:00:00", "OK")])
+    assert runs.streaming_failure_alerts_run(spark, clean).collect() == []
+    assert runs.message_quarantine_run(spark, clean).collect() == []
+    junk = _topic(spark, tmp_path / "junk", ["junk", "{}"])
+    assert runs.streaming_machine_hour_kpis_run(spark, junk).collect() == []
+    assert runs.streaming_rolling_averages_run(spark, junk).collect() == []
+    assert runs.streaming_failure_episodes_run(spark, junk).collect() == []
