@@ -130,11 +130,27 @@ def test_messages_to_gold_equals_batch_pipeline(spark, small):
     assert gold.agg(total).first()[0] == expected.agg(total).first()[0]
 
 
-def test_watermarked_kpis_are_closed_hours(spark, small):
-    out = runs.streaming_watermarked_kpis_run(spark, small)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_watermarked_kpis_hold_all_events_on_time(spark, folder):
+    tables = tables_dir(folder)
+    out = runs.streaming_watermarked_kpis_run(spark, tables)
     assert out.columns == GOLD_COLUMNS
-    assert out.count() > 0
-    assert out.count() == out.select("machine_id", "year", "month", "day", "hour").distinct().count()
+    got = {tuple(r)[:5]: r.failures + r.alerts + r.ok_events for r in out.collect()}
+    assert got and len(got) == out.count()
+    rows = views.valid_events(T.messages(spark, tables)).collect()
+    rows = [r for r in rows if r.broker_ts and r.timestamp <= r.broker_ts + dt.timedelta(minutes=5)]
+    rows.sort(key=lambda r: (r.broker_ts, r.topic_partition, r.topic_offset))
+    due, seen, newest = {}, set(), dt.datetime.min
+    for r in rows:
+        newest = max(newest, r.timestamp)
+        key = (r.event_id, r.machine_id, r.timestamp)
+        if r.timestamp >= newest - dt.timedelta(hours=1) and key not in seen and r.status in ("OK", STATUS_ALERT, STATUS_FAILURE):
+            seen.add(key)
+            hour = (r.machine_id, r.timestamp.year, r.timestamp.month, r.timestamp.day, r.timestamp.hour)
+            due[hour] = due.get(hour, 0) + 1
+    last = max(hour[1:] for hour in got)
+    missing = {h: n for h, n in due.items() if h[1:] <= last and got.get(h, 0) < n}
+    assert not missing
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
