@@ -165,20 +165,17 @@ def frequent_failing_machines(
 ) -> DataFrame:
     """Machines that produce at least ``min_share`` of all bronze FAILURE readings.
 
-    Counts are exact: one pass over bronze with map-side combining keeps one
-    counter per machine per task, which bounds memory by the number of
-    machines.
+    Counts are exact: map-side combining keeps one counter per machine per task,
+    which bounds memory by the number of machines.
     """
     failures = T.bronze(spark, tables).where(
         (F.col("status") == F.lit(STATUS_FAILURE)) & F.col("machine_id").isNotNull()
     )
     counts = failures.groupBy("machine_id").agg(F.count(F.lit(1)).alias("failures_estimate"))
-    # The total comes from the per-machine counts (one row per machine), so
-    # bronze is read once.
-    total = F.sum("failures_estimate").over(Window.partitionBy())
+    total = counts.agg(F.sum("failures_estimate").alias("_total"))
+    # The total is a single row, so only it is sent to the tasks that hold the counts.
     return (
-        counts.withColumn("_total", total)
-        .where(F.col("failures_estimate") >= F.lit(min_share) * F.col("_total"))
+        counts.join(F.broadcast(total), F.col("failures_estimate") >= F.lit(min_share) * F.col("_total"))
         .select(
             "machine_id",
             "failures_estimate",

@@ -7,14 +7,14 @@ so that a machine with a large share of the readings is spread over many tasks.
 import pandas as pd
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from millstream.functions.rules import usable
-from millstream.operators.running import running_totals
 from millstream.operators.sequences import (
     KEY,
+    MINUTE_US,
     SLICE_ROWS,
     order_key,
     running_count,
@@ -27,6 +27,7 @@ from millstream.schemas import READINGS, STATUS_ALERT, STATUS_FAILURE, STATUS_OK
 from millstream.sources.workspace import checkpoint_root
 
 ORDER_COLUMNS = ["event_id", "machine_id", "timestamp"]
+HOUR_US = 60 * MINUTE_US
 
 
 def status_transitions(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -118,79 +119,97 @@ def mean_time_between_failures(
     )
 
 
+# Hours that one array may hold while a gap is spelled out.
+GAP_HOURS = 1000
+
+
 def missing_machine_hours(spark: SparkSession, tables: str) -> DataFrame:
-    """Hours without readings between each machine's first and last reading hour."""
-    silver = T.silver(spark, tables)
-    hour = F.date_trunc("hour", "timestamp")
-    present = silver.select(KEY, hour.alias("hour_start")).distinct()
-    spans = silver.groupBy(KEY).agg(F.min(hour).alias("lo"), F.max(hour).alias("hi"))
-    every = spans.select(
-        KEY, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    """Hours without readings between each machine's first and last reading hour.
+
+    They lie between one hour with readings and the next, so only gaps are spelled out.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(HOUR_US))
+    present = T.silver(spark, tables).select(KEY, hour.alias("_hour")).distinct()
+    following = F.lead("_hour").over(Window.partitionBy(KEY).orderBy("_hour"))
+    gaps = present.select(KEY, (F.col("_hour") + 1).alias("_from"), (following - 1).alias("_to"))
+    parts = gaps.where("_from <= _to").select(
+        KEY, "_to", F.explode(F.sequence("_from", "_to", F.lit(GAP_HOURS).cast("bigint"))).alias("_from")
+    )
+    last = F.least(F.col("_to"), F.col("_from") + F.lit(GAP_HOURS - 1))
+    return parts.select(KEY, F.explode(F.sequence("_from", last)).alias("_hour")).select(
+        KEY, F.timestamp_micros(F.col("_hour") * F.lit(HOUR_US)).alias("hour_start")
     )
-    return every.join(present, [KEY, "hour_start"], "left_anti")
 
 
 def rolling_hour_averages(
-    spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS
+    spark: SparkSession, tables: str, part_us: int = MINUTE_US
 ) -> DataFrame:
     """For every reading, the machine's mean temperature and vibration over the hour up to it.
 
     The window is ``[timestamp - 1 h, timestamp]`` with ties included; a mean
-    is NaN when the window holds a NaN and null when it holds no value. Each
-    window is a difference of running totals: readings are summed per machine
-    and instant, running totals are taken over the instants in time slices,
-    and the total just before ``timestamp - 1 h`` comes from a probe placed
-    at that moment in the same timeline. No task holds a whole machine-hour,
-    however busy.
+    is NaN when the window holds a NaN and null when it holds no value.
+
+    Time is cut into blocks of one hour. A window is the head of its reading's
+    block and the tail of the block before, and each is a running sum in its
+    own direction, so a reading never touches windows that it isn't in. Sums
+    run within parts of ``part_us`` microseconds, and the totals of a block's
+    other parts are added, so no task holds a machine's whole hour.
     """
     rows = T.silver(spark, tables).select(*ORDER_COLUMNS, "temperature", "vibration")
-    stats = []
-    for c in ["temperature", "vibration"]:
-        ok = usable(F.col(c))
-        stats += [
-            F.sum(F.when(ok, F.col(c))).cast("double").alias(f"{c}_sum"),
-            F.count(F.when(ok, F.lit(1))).cast("double").alias(f"{c}_n"),
-            F.count(F.when(F.isnan(c), F.lit(1))).cast("double").alias(f"{c}_nan"),
-        ]
-    instants = rows.groupBy(KEY, "timestamp").agg(
-        F.count(F.lit(1)).cast("double").alias("rows"), *stats
-    )
-    measures = [c for c in instants.columns if c not in (KEY, "timestamp")]
-    hour = F.expr("INTERVAL 1 HOUR")
-    # Each instant also leaves a probe one hour earlier with zero measures,
-    # ordered before any reading at that same moment: the running total at
-    # a probe is then the total of everything strictly before its window.
-    points = instants.na.fill(0.0, measures).withColumn("_probe", F.lit(0))
-    probes = instants.select(
-        KEY,
-        (F.col("timestamp") - hour).alias("timestamp"),
-        *[F.lit(0.0).alias(c) for c in measures],
-        F.lit(-1).alias("_probe"),
+    readings = ["temperature", "vibration"]
+    instants = rows.groupBy(KEY, F.unix_micros("timestamp").alias("_us")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).alias(f"{c}_sum") for c in readings],
+        *[F.count(c).alias(f"{c}_n") for c in readings],
     )
-    totals = running_totals(
-        points.unionByName(probes), measures, slice_rows, order=("timestamp", "_probe")
+    measures = [c for c in instants.columns if c not in (KEY, "_us")]
+    # Each instant stands in its own block, for heads, and one hour later, for tails.
+    points = instants.withColumn("_tail", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "_us", F.when(F.col("_tail"), F.col("_us") + F.lit(HOUR_US)).otherwise(F.col("_us"))
     )
-    before = totals.where(F.col("_probe") == -1).select(
+    block = F.floor(F.col("_us") / F.lit(HOUR_US))
+    part = F.floor(F.pmod(F.col("_us"), F.lit(HOUR_US)) / F.lit(part_us))
+    points = points.select(
         KEY,
-        (F.col("timestamp") + hour).alias("timestamp"),
-        *[F.col(f"cum_{c}").alias(f"before_{c}") for c in measures],
+        "_us",
+        block.alias("_block"),
+        part.alias("_part"),
+        "_tail",
+        *[F.when(~F.col("_tail"), F.col(c)).alias(f"head_{c}") for c in measures],
+        *[F.when(F.col("_tail"), F.col(c)).alias(f"tail_{c}") for c in measures],
+    )
+    sides = [f"{side}_{c}" for side in ("head", "tail") for c in measures]
+    totals = points.groupBy(KEY, "_block", "_part").agg(*[F.sum(c).alias(c) for c in sides])
+
+    def other_parts(c: str):
+        order = F.col("_part") if c.startswith("head") else F.col("_part").desc()
+        others = Window.partitionBy(KEY, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum(c).over(others).alias(f"_other_{c}")
+
+    def same_part(c: str):
+        order = F.col("_us") if c.startswith("head") else F.col("_us").desc()
+        upto = Window.partitionBy(KEY, "_block", "_part").orderBy(order)
+        return F.sum(c).over(upto.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias(c)
+
+    others = totals.select(KEY, "_block", "_part", *[other_parts(c) for c in sides])
+    windows = (
+        points.select(KEY, "_us", "_block", "_part", "_tail", *[same_part(c) for c in sides])
+        .where(~F.col("_tail"))
+        .join(others, [KEY, "_block", "_part"])
     )
-    windows = totals.where(F.col("_probe") == 0).join(before, [KEY, "timestamp"])
 
     def inside(c: str):
-        return F.col(f"cum_{c}") - F.col(f"before_{c}")
-
-    def mean(c: str):
-        return F.when(inside(f"{c}_nan") > 0, F.lit(float("nan"))).when(
-            inside(f"{c}_n") > 0, inside(f"{c}_sum") / inside(f"{c}_n")
-        )
+        parts = [F.col(f"{place}{side}_{c}") for side in ("head", "tail") for place in ("", "_other_")]
+        return sum((F.coalesce(p, F.lit(0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0)))
 
     per_instant = windows.select(
         KEY,
-        "timestamp",
-        F.round(inside("rows")).cast("bigint").alias("window_events"),
-        mean("temperature").alias("rolling_avg_temperature"),
-        mean("vibration").alias("rolling_avg_vibration"),
+        F.timestamp_micros("_us").alias("timestamp"),
+        inside("rows").alias("window_events"),
+        *[
+            F.when(inside(f"{c}_n") > 0, inside(f"{c}_sum") / inside(f"{c}_n")).alias(f"rolling_avg_{c}")
+            for c in readings
+        ],
     )
     return rows.join(per_instant, [KEY, "timestamp"]).select(
         *ORDER_COLUMNS, "window_events", "rolling_avg_temperature", "rolling_avg_vibration"
