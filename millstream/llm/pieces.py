@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,10 @@ from millstream.llm.tables import corpus_table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Characters of text encoded at once.
-BATCH_CHARS = 1 << 20
+#: Bytes of text encoded at once.
+BATCH_BYTES = 1 << 20
+#: New words encoded at once.
+BATCH_WORDS = 1 << 13
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -59,8 +62,11 @@ def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         at += size
 
 
-def build_tokenizer(model: bytes) -> Tokenizer:
-    """A tokenizer with the vocabulary, scores, normaliser and byte fallback of ``model``."""
+def build_tokenizer(model: bytes, cache: int = 10_000) -> Tokenizer:
+    """A tokenizer with the vocabulary, scores, normaliser and byte fallback of ``model``.
+
+    It remembers the pieces of up to ``cache`` words.
+    """
     pieces, kind, rules = [], UNIGRAM, {}
     for field, value in fields(model):
         if field == 1:
@@ -90,7 +96,7 @@ def build_tokenizer(model: bytes) -> Tokenizer:
             unk_token=pieces[unknown][0],
             fuse_unk=True,
             byte_fallback=has_bytes,
-            cache_capacity=100_000,
+            cache_capacity=cache,
         )
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(rules[2])] if rules.get(2) else []
@@ -114,7 +120,8 @@ class PieceEncoder:
     """Encodes batches of texts; each distinct word goes through the tokenizer once.
 
     That holds for models whose pieces never cross from a word to the next mark. Texts
-    for other models are encoded whole. ``KNOWN_WORDS`` bounds the words remembered.
+    for other models are encoded whole. ``KNOWN_WORDS`` bounds the words remembered. Words
+    are kept with spaces for marks, which takes half the memory for most of them.
     """
 
     KNOWN_WORDS = 600_000
@@ -124,7 +131,7 @@ class PieceEncoder:
         self.tokenizer = build_tokenizer(model)
         self.normalizer = self.tokenizer.normalizer
         self.by_word = self.tokenizer.pre_tokenizer is not None
-        self.words = build_tokenizer(model)
+        self.words = build_tokenizer(model, cache=0)
         self.words.normalizer = normalizers.Sequence([])
         self.words.pre_tokenizer = pre_tokenizers.Sequence([])
         self.words.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
@@ -137,19 +144,21 @@ class PieceEncoder:
         if len(self.known) > self.KNOWN_WORDS:
             self.known, self.broken = {}, set()
         new = [w for w in words if w not in self.known]
-        ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
+        marked = [w.replace(" ", MARK) for w in new]
+        batches = (marked[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
+        ids = [e.ids for b in batches for e in self.words.encode_batch_fast(b, add_special_tokens=False)]
         self.known.update((w, array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
         # Words made of plain pieces are their pieces; only those with byte pieces need decoding.
-        odd = [(w, i) for w, i in zip(new, ids, strict=True) if "".join(map(self.pieces.__getitem__, i)) != w]
+        odd = [(w, i) for w, m, i in zip(new, marked, ids, strict=True) if "".join(map(self.pieces.__getitem__, i)) != m]
         back = self.words.decode_batch([i for _, i in odd], skip_special_tokens=False)
-        self.broken.update(w for (w, _), t in zip(odd, back, strict=True) if t != w.replace(MARK, " "))
+        self.broken.update(w for (w, _), t in zip(odd, back, strict=True) if t != w)
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """The ids of each text, and whether they decode to what the normaliser keeps of it."""
         if self.plain:
-            lines = [MARK + t.replace(" ", MARK) if t else "" for t in texts]
+            lines = [" " + t.replace(MARK, " ") if t else "" for t in texts]
         else:
-            lines = [self.normalizer.normalize_str(t) if t else "" for t in texts]
+            lines = [self.normalizer.normalize_str(t).replace(MARK, " ") if t else "" for t in texts]
         parts = [_WORD.findall(line) for line in lines] if self.by_word else [[line] * bool(line) for line in lines]
         words = set().union(*parts)
         if not words <= self.known.keys():
@@ -160,7 +169,7 @@ class PieceEncoder:
         return ids, [not self.broken or self.broken.isdisjoint(p) for p in parts]
 
 
-_WORD = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n+")
+_WORD = re.compile(" +[^ \n]*|[^ \n]+|\n+")
 
 
 @lru_cache(maxsize=2)
@@ -174,11 +183,12 @@ def _original(name: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=_encoder(name).model)
 
 
-def _chunks(texts: list[str]) -> Iterator[slice]:
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    """Rows that hold about ``BATCH_BYTES`` of text each time."""
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BATCH_CHARS:
+    for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        size += length
+        if size >= BATCH_BYTES:
             yield slice(start, i + 1)
             start, size = i + 1, 0
     if start < len(texts):
@@ -202,13 +212,12 @@ def encode_documents(docs: DataFrame, model_path: str, compare_every: int = 50)
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = _encoder(name)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in _chunks(texts):
-                some = texts[part]
-                ids, same = encoder.encode(some)
+            for part in _chunks(batch.column(1)):
+                texts = [t or "" for t in batch.column(1)[part].to_pylist()]
+                ids, same = encoder.encode(texts)
                 parity = [
                     _original(name).encode(t) == i.tolist() if zlib.crc32(t.encode()) % compare_every == 0 else None
-                    for t, i in zip(some, ids, strict=True)
+                    for t, i in zip(texts, ids, strict=True)
                 ]
                 sizes = [len(i) for i in ids]
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
