@@ -174,11 +174,20 @@ def learn(docs: list[np.ndarray], labels: np.ndarray) -> tuple[float, dict[int,
     """
     if not len(labels):
         return -1.0, {}
-    owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    names, column, seen = np.unique(np.concatenate(docs), return_inverse=True, return_counts=True)
-    common = seen >= LEAST_DOCS
-    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    names, seen, toxic = names[common], seen[common], labels > 0
+    # Most traits are rare; they are left out before anything is kept for each place.
+    every = np.sort(np.concatenate(docs))
+    names = np.unique(every[LEAST_DOCS - 1 :][every[LEAST_DOCS - 1 :] == every[: 1 - LEAST_DOCS]])
+    del every
+
+    def columns(doc: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(names, doc)
+        inside = at < len(names)
+        return at[inside][names[at[inside]] == doc[inside]]
+
+    places = [columns(d) for d in docs]
+    owner, column = np.repeat(np.arange(len(docs)), [len(p) for p in places]), np.concatenate(places)
+    del places
+    seen, toxic = np.bincount(column, minlength=len(names)), labels > 0
     share = family_shares(owner, column, seen, len(labels))
     small, prior = 0.5 / share.sum(), share[toxic].sum() / share.sum()
     start = 0.5 * math.log((prior + small) / (1 - prior + small))
@@ -239,7 +248,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[float, d
         .mapInArrow(read, "traits binary, toxic long")
         .toArrow()
     )
-    found = [np.frombuffer(t, dtype=np.int64) for t in rows.column("traits").to_pylist()]
+    found = [np.frombuffer(t.as_buffer(), dtype=np.int64) for t in rows.column("traits")]
     return learn(found, rows.column("toxic").to_numpy())
 
 
