@@ -47,7 +47,7 @@ def cells(unit: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each unit vector in a table, and the neighbouring cell it is closest to."""
     size = unit.shape[1]
     rng = np.random.default_rng([table, size])
-    blocks = [unit @ rng.normal(0, (size / min(size, 64)) ** 0.5 / 8**0.5, (size, 8)) * SCALE / 8**0.5 for _ in range(BLOCKS)]
+    blocks = [unit @ rng.normal(0, SCALE / 8, (size, 8)) for _ in range(BLOCKS)]
     steps = rng.integers(1, 1 << 62, (BLOCKS, 8)) | 1
     own, other, reach = np.full(len(unit), table), [], []
     for x, step in zip(blocks, steps, strict=True):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millstream.llm.near_vectors import near_vectors, nearest_lattice_point
+from millstream.llm.near_vectors import TABLES, cells, near_vectors, nearest_lattice_point
 from millstream.llm.neighbours import nearest
 
 
@@ -20,6 +20,21 @@ def test_lattice_points_are_nearest():
     assert all((((x - (found + r) / 2) ** 2).sum(axis=1) >= distance - 1e-9).all() for r in roots)
 
 
+@pytest.mark.parametrize("size", [8, 64, 128, 768])
+def test_close_pairs_meet_at_any_width(size):
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=(2, 1000, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.951 * a + (1 - 0.951**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    met = np.zeros(len(a), dtype=bool)
+    for table in range(TABLES):
+        for x in cells(a, table):
+            for y in cells(b, table):
+                met |= x == y
+    assert met.mean() >= 0.99
+
+
 def made_up_vectors():
     """Vectors invented for the test: groups at various distances, copies and unusable rows."""
     rng = np.random.default_rng(1)
