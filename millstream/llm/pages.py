@@ -13,6 +13,7 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,17 +69,33 @@ class Element:
         self.tags, self.score = 1, 0.0
 
 
+@lru_cache(maxsize=len(RAW))
+def end_of(name: str) -> re.Pattern:
+    """Finds the end tag of a raw element, whatever its text looks like."""
+    return re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE)
+
+
+def tokens(page: str) -> Iterator[re.Match]:
+    """The tags, comments and pieces of text of a page, without what is in raw elements."""
+    at = 0
+    while at < len(page):
+        for token in _TOKEN.finditer(page, at):
+            yield token
+            at = token.end()
+            if token[2] and not token[1] and token[2].lower() in RAW:
+                end = end_of(token[2].lower()).search(page, at)
+                at = end.start() if end else len(page)
+                break
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
     """The block elements of a page in order, and its pieces of text; None ends a block."""
     root = Element("html", frozenset(), None)
     elements, pieces = [root], []
     open_tags: list[tuple[str, Element]] = [("html", root)]
-    hidden, links, raw = 0, 0, None
-    for token in _TOKEN.finditer(page):
+    hidden, links = 0, 0
+    for token in tokens(page):
         text, name = token[0], token[2]
-        if raw:
-            if not (name and token[1] and name.lower() == raw):
-                continue
         if name is None:
             if text.startswith("<!") or text.startswith("<?") or hidden:
                 continue
@@ -91,7 +108,6 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
             continue
         name = name.lower()
         if token[1]:
-            raw = None
             if name in BLOCKS:
                 pieces.append(None)
             at = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), 0)
@@ -125,7 +141,6 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
         open_tags.append((name, parent))
         hidden += name in HIDDEN
         links += name == "a"
-        raw = name if name in RAW else None
     for element in reversed(elements):
         if element.parent:
             for part in ("chars", "linked", "tags", "stops"):

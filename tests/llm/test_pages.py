@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millstream.llm.pages import decide, extract_pages, parse
+from millstream.llm.pages import decide, extract_pages, main_texts, parse
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head>
 <body class="page"><nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>hidden</p> --><div class="ad">Buy now.</div>
@@ -33,6 +33,12 @@ def test_odd_pages(texts):
     assert len(texts[37]) == 550000 - 1
 
 
+@pytest.mark.parametrize("script", ["for(i=0;i<n;i++)f(i);", "<!-- f()", "a<b"])
+def test_text_after_scripts(script):
+    page = f"<p>One</p><script>{script}</script><p>Two</p><SCRIPT>{script}</SCRIPT ><p>Three</p>"
+    assert main_texts([page], None) == ["One\nTwo\nThree"]
+
+
 def test_no_content_inside_what_is_dropped():
     elements, _ = parse("<div><div><p>x</p></div><div><p>y</p></div></div>")
     for element, score in zip(elements, [1, -1, -5, 3, 1, 1], strict=True):
