@@ -1,7 +1,7 @@
 """The main text of web pages, by boosted trees over their element trees.
 
 Each element is described by the text, links and tags below it, its depth, its place
-among its siblings and the words of its tag and attributes. Boosted trees, trained on
+among among its siblings and the words of its tag and attributes. and attributes. Boosted trees, trained on
 elements whose own markup says what they are, score the others too. The decision is
 taken for the whole tree at once: an element can only count as content if its parent
 does, and of all such choices the one with the highest total score is taken.
@@ -25,7 +25,7 @@ from millstream.llm.trees import Tree, boosted_chance, fit_boosted
 
 #: Pages that the trees are trained on, at most.
 SAMPLE_PAGES = 400
-#: Log odds of an element whose own markup says what it is.
+#: Log odds of the page itself, and at most of any element.
 SURE = 8.0
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.DOTALL)
@@ -59,14 +59,14 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 class Element:
     """An element, the blocks of text right in it, and sums over all below it."""
 
-    __slots__ = ("tag", "words", "parent", "depth", "children", "chars", "linked", "tags", "stops", "score")
+    __slots__ = ("tag", "words", "parent", "depth", "children", "chars", "linked", "tags", "stops", "score", "aside")
 
     def __init__(self, tag: str, words: frozenset[str], parent: Element | None) -> None:
         self.tag, self.words, self.parent = tag, words, parent
         self.depth = parent.depth + 1 if parent else 0
         self.children: list[Element] = []
         self.chars = self.linked = self.stops = 0
-        self.tags, self.score = 1, 0.0
+        self.tags, self.score, self.aside = 1, 0.0, False
 
 
 @lru_cache(maxsize=len(RAW))
@@ -145,18 +145,22 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
         if element.parent:
             for part in ("chars", "linked", "tags", "stops"):
                 setattr(element.parent, part, getattr(element.parent, part) + getattr(element, part))
+    for element in elements[1:]:
+        element.aside = element.parent.aside or looks_aside(element, root.chars)
     return elements, pieces
 
 
-def known(element: Element) -> int | None:
-    """1 for content and 0 for anything else where the element's own markup says so."""
-    if element.tag in SIDE_TAGS or element.words & SIDE_WORDS:
-        return 0
+def looks_aside(element: Element, page_chars: int) -> bool:
+    """Whether the element's own markup says that it isn't content.
+
+    Words such as ``with-sidebar`` also stand on what surrounds the content, so they say
+    nothing about the body, an article or what holds most of the page's text.
+    """
+    if element.tag in ("body", "article", "main") or 2 * element.chars > page_chars:
+        return False
     if element.tag == "header" and not any(e.tag in ("article", "main") for e in ancestors(element)):
-        return 0
-    if element.tag in ("html", "body", "article", "main") or element.words & MAIN_WORDS:
-        return 1
-    return None
+        return True
+    return element.tag in SIDE_TAGS or bool(element.words & SIDE_WORDS)
 
 
 def ancestors(element: Element) -> Iterator[Element]:
@@ -180,21 +184,22 @@ def traits(element: Element, with_words: bool = True) -> list[float]:
         float(len(element.children)),
         float(with_words and bool(element.words & CONTENT_WORDS)),
         float(element.tag in ("ul", "ol", "li", "table", "tr", "td")),
+        float(with_words and element.aside),
+        float(with_words and element.tag in ("article", "main")),
     ]
 
 
 def labelled(page: str) -> Iterator[tuple[list[float], int]]:
-    """Elements inside or around known content, and inside what is known not to be."""
+    """Elements inside content and beside it, as far as the markup tells."""
     elements, _ = parse(page)
-    state: dict[int, int | None] = {}
+    inside: set[int] = set()
     for element in elements:
-        above = state.get(id(element.parent)) if element.parent and element.parent.tag not in ("html", "body") else None
-        own = known(element)
-        state[id(element)] = 0 if above == 0 else own if own is not None else above
-        if state[id(element)] is not None and element.tag not in ("html", "body"):
+        if element.tag in ("article", "main") or (element.tag != "body" and element.words & MAIN_WORDS) or id(element.parent) in inside:
+            inside.add(id(element))
+        if (element.aside or id(element) in inside) and element.tag not in ("html", "body"):
             # Without their words too, so that the trees also learn what bare elements look like.
-            yield traits(element), state[id(element)]
-            yield traits(element, False), state[id(element)]
+            yield traits(element), int(not element.aside)
+            yield traits(element, False), int(not element.aside)
 
 
 def fit_pages(pages: DataFrame) -> list[Tree] | None:
@@ -230,16 +235,20 @@ def main_texts(pages: list[str | None], trees: list[Tree] | None) -> list[str]:
     """The main text of each page, its blocks divided by line breaks."""
     parsed = [parse(page or "") for page in pages]
     rows = [e for elements, _ in parsed for e in elements]
-    chance = boosted_chance(trees, np.array([traits(e) for e in rows])) if trees and rows else np.full(len(rows), 0.6)
-    for element, score in zip(rows, np.log(chance / (1 - chance)).clip(-SURE, SURE).tolist(), strict=True):
-        own = known(element)
-        element.score = score if own is None else SURE if own else -math.inf
+    if trees and rows:
+        chance = boosted_chance(trees, np.array([traits(e) for e in rows]))
+        scores = np.log(chance / (1 - chance)).clip(-SURE, SURE).tolist()
+    else:
+        scores = [-SURE if e.aside else 0.4 for e in rows]
+    for element, score in zip(rows, scores, strict=True):
+        # The body is the page itself, which is what the choice is made from.
+        element.score = SURE if element.tag in ("html", "body") else score
     out = []
     for elements, pieces in parsed:
         text = joined(pieces, decide(elements))
-        if not text:  # a page in which nothing looks like an article has the text that isn't known to be aside
+        if not text:  # a page in which nothing looks like an article has the text that doesn't look aside
             for element in elements:
-                element.score = max(element.score, 0.1) if known(element) != 0 else element.score
+                element.score = -SURE if element.aside else max(element.score, 0.1)
             text = joined(pieces, decide(elements))
         out.append(text)
     return out
@@ -264,7 +273,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Null and empty
     pages have an empty text. Where nothing looks like an article, and if no page's markup
-    says what is content, only elements that are known to be something else are left out.
+    says what is content, only elements whose markup says that they are something else are left out.
     """
     trees = fit_pages(pages)
 

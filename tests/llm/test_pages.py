@@ -1,9 +1,11 @@
 """Main text of pages made up for the test."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millstream.llm.pages import decide, extract_pages, main_texts, parse
+from millstream.llm.pages import decide, extract_pages, labelled, main_texts, parse
+from millstream.llm.trees import fit_boosted
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head>
 <body class="page"><nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>hidden</p> --><div class="ad">Buy now.</div>
@@ -33,6 +35,23 @@ def test_odd_pages(texts):
     assert len(texts[37]) == 550000 - 1
 
 
+@pytest.mark.parametrize(
+    ("body", "open_tag", "close"),
+    [
+        ('<body class="has-sidebar">', "<article>", "</article>"),
+        ("<body>", '<main class="with-sidebar">', "</main>"),
+        ("<body>", '<article class="post share-enabled">', "</article>"),
+        ("<body>", '<div class="layout with-sidebar"><article>', "</article></div>"),
+    ],
+)
+def test_words_around_the_content(body, open_tag, close):
+    plain = PAGE.format(open="<article>", close="</article>")
+    x, y = zip(*labelled(plain), strict=True)
+    trees = fit_boosted(np.array(x * 30), np.array(y * 30, dtype=float), trees=20)
+    page = PAGE.format(open=open_tag, close=close).replace('<body class="page">', body)
+    assert main_texts([plain, page], trees) == [TEXT, TEXT]
+
+
 @pytest.mark.parametrize("script", ["for(i=0;i<n;i++)f(i);", "<!-- f()", "a<b"])
 def test_text_after_scripts(script):
     page = f"<p>One</p><script>{script}</script><p>Two</p><SCRIPT>{script}</SCRIPT ><p>Three</p>"
