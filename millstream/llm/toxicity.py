@@ -45,7 +45,11 @@ _CLASS[[c for c in range(0x250) if not chr(c).isalpha()]] = 0
 _CLASS[97:123] = np.arange(1, 27)
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){3,}(?!\S)")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
-_ENDS = re.compile(r"^[^\w@$€]+|[^\w]+$")
+#: Signs, other than digits, that are used for letters.
+SIGNS = "".join(s for s in STANDS_FOR if not s.isdigit())
+_ENDS = re.compile(rf"^[^\w{re.escape(SIGNS)}]+|[^\w{re.escape(SIGNS)}]+$")
+#: A number, maybe with a sign or currency, or one sign repeated: no word in disguise.
+_NUMBER = re.compile(r"[+*|!$€]?\d(?:[\d_]|[$€](?=\d)|[^\w@$€!])*[$€]?[+*|!]*|([\W_])\1*")
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -88,7 +92,12 @@ class Restorer:
 
     @staticmethod
     def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
-        """For each character or run of one, what it may stand for and at which cost."""
+        """For each character or run of one, what it may stand for and at which cost.
+
+        Signs at the ends of the token are letters, see :func:`readings`, and so are all signs
+        and digits of a token without letters.
+        """
+        bare = not any(map(str.isalpha, token))
         for run in re.finditer(r"(.)\1*", token, re.DOTALL):
             sign, length = run[1], len(run[0])
             if sign.isalpha():
@@ -96,7 +105,8 @@ class Restorer:
             elif sign in STANDS_FOR:
                 letters = STANDS_FOR[sign]
                 counts = (length,) if length < 3 else (1, 2)
-                yield [(x * n, -0.5 - math.log(len(letters))) for x in letters for n in counts] + [("", -3.0), (" ", -3.0)]
+                sure = bare or (sign in SIGNS and (run.start() == 0 or run.end() == len(token)))
+                yield [(x * n, -0.5 - math.log(len(letters))) for x in letters for n in counts] + ([] if sure else [("", -3.0), (" ", -3.0)])
             else:
                 yield [("", -1.0), (" ", -1.0)]
 
@@ -118,6 +128,19 @@ class Restorer:
         return max(paths.values())[1].split()
 
 
+def readings(token: str) -> set[str]:
+    """``token`` without its plain punctuation, with and without the signs at either end.
+
+    Such a sign may be a letter (``!diot``, ``a$$``) or punctuation (``idiot!``).
+    """
+    core = _ENDS.sub("", token)
+    if core.isalpha():
+        return {core}
+    cuts = ("", "!|+*", SIGNS)
+    found = {start.rstrip(cut) if cut else start for start in {core.lstrip(c) if c else core for c in cuts} for cut in cuts}
+    return {r for r in found if r and not _NUMBER.fullmatch(r)}
+
+
 def traits(word: str) -> list[int]:
     """Checksums of a word and of its beginnings, by which the classifier knows it."""
     parts = [word + "$"] + [word[:n] for n in range(3, min(10, len(word) + 1))]
@@ -134,10 +157,10 @@ class Reader:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def token(self, token: str) -> tuple[int, ...]:
-        core = _ENDS.sub("", token)
-        plain = core.isalpha() and not _REPEATED.search(core)
-        words = [core] if plain else self.restorer.words(core) if any(map(str.isalpha, core)) else []
-        found = {t for w in words for t in traits(w)}
+        found: set[int] = set()
+        for core in readings(token):
+            plain = core.isalpha() and not _REPEATED.search(core)
+            found.update(t for w in ([core] if plain else self.restorer.words(core)) for t in traits(w))
         return tuple(found if self.wanted is None else found & self.wanted)
 
     def text(self, text: str | None) -> set[int]:
