@@ -29,12 +29,15 @@ LEAST_FINDINGS = 20
 MASK = "[secret]"
 
 _NAMES = r"(?:api[_-]?key|secret(?:[_-]?key)?|access[_-]?key|auth[_-]?token|token|passw(?:or)?d|pwd|private[_-]?key|credential)s?"
+_BEGIN = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+#: What follows the first line of a key whose last line is missing: its headers and encoded lines.
+_KEY_LINES = r"(?:(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info):[^\n\\]*|[A-Za-z0-9+/=]{16,}))*"
 _PATTERNS = re.compile(
     rf"(?P<named>(?i:{_NAMES})[\"']?[ \t]*(?:=|:)[ \t]*[\"']?)(?P<value>[^\s\"'<>,;]{{6,}})"
     r"|(?P<key>(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk-[A-Za-z0-9_-]{20,}"
     r"|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9]))"
-    r"|(?P<block>-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]{0,10000}-----END [A-Z ]{0,30}PRIVATE KEY-----)?)"
-    r"|(?P<string>(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,200}(?![A-Za-z0-9+/_=-]))"
+    rf"|(?P<block>{_BEGIN}(?:(?:(?!{_BEGIN})[\s\S])*?-----END [A-Z ]{{0,30}}PRIVATE KEY-----|{_KEY_LINES}))"
+    r"|(?P<string>(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}(?![A-Za-z0-9+/_=-]))"
 )
 #: A text without any of these, in lower case, and without long words has no candidate.
 _HINTS = ("key", "token", "passw", "pwd", "secret", "credential", "akia", "aiza", "xox", "sk-", "ghp_", "gho_", "ghu_", "ghs_", "ghr_")

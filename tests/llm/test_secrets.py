@@ -46,6 +46,20 @@ def test_masking_keeps_rows_and_columns(spark):
     assert mask_secrets(docs.limit(0)).count() == 0
 
 
+def test_long_secrets_are_masked_whole(spark):
+    """Keys and values of random characters, made up for the test."""
+    rng = random.Random(1)
+    lines = ["".join(rng.choices("ABCDEFabcdef0123456789+/", k=64)) for _ in range(300)]
+    head, tail = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----"
+    inside = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    keys = [head + inside + "\n".join(lines[:20]) + tail, head + "\n".join(lines) + tail, head + inside + "\n".join(lines[:20])]
+    docs = spark.createDataFrame([(i, f"before {k}\nafter") for i, k in enumerate(keys)], "doc_id long, text string")
+    assert [r.text for r in mask_secrets(docs).orderBy("doc_id").collect()] == [f"before {MASK}\nafter"] * 3
+    value = "".join(rng.choices("abcdef0123456789", k=512))
+    docs = spark.createDataFrame([(0, f"before {value} after")], "doc_id long, text string")
+    assert [(r.start, r.end) for r in scan_secrets(docs).collect()] == [(7, 519)]
+
+
 def test_documents(spark, medium):
     rows = document_secrets(spark, medium)
     assert rows.where("secret").count() > 0
