@@ -3,7 +3,7 @@
 The model file is read directly: its pieces, scores, normaliser and byte pieces are
 rebuilt as a ``tokenizers`` pipeline, which encodes whole batches on several threads.
 The ids are those that the ``sentencepiece`` library gives; :func:`encode_documents`
-compares a share of all texts with it as it goes.
+compares all of them with it as it goes.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 BATCH_BYTES = 1 << 20
 #: New words encoded at once.
 BATCH_WORDS = 1 << 13
+#: Appended to a model, this keeps the ``sentencepiece`` library from adding or removing spaces.
+SPACES_KEPT = b"\x1a\x04\x18\x00\x20\x00"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -121,7 +123,9 @@ class PieceEncoder:
 
     That holds for models whose pieces never cross from a word to the next mark. Texts
     for other models are encoded whole. ``KNOWN_WORDS`` bounds the words remembered. Words
-    are kept with spaces for marks, which takes half the memory for most of them.
+    are kept with spaces for marks, which takes half the memory for most of them. Each is
+    also encoded by the ``sentencepiece`` library; as words are encoded apart, a text has the
+    ids that the library gives if all its words do.
     """
 
     KNOWN_WORDS = 600_000
@@ -139,22 +143,30 @@ class PieceEncoder:
         self.plain = self.by_word and isinstance(self.normalizer[0], normalizers.Prepend)
         self.known: dict[str, bytes] = {}
         self.broken: set[str] = set()
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=model + SPACES_KEPT) if self.by_word and self.plain else None
+        self.different: set[str] = set()
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.KNOWN_WORDS:
-            self.known, self.broken = {}, set()
+            self.known, self.broken, self.different = {}, set(), set()
         new = [w for w in words if w not in self.known]
         marked = [w.replace(" ", MARK) for w in new]
         batches = (marked[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
         ids = [e.ids for b in batches for e in self.words.encode_batch_fast(b, add_special_tokens=False)]
         self.known.update((w, array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
+        if self.original:
+            self.different.update(w for w, i in zip(new, ids, strict=True) if self.original.encode(w) != i)
         # Words made of plain pieces are their pieces; only those with byte pieces need decoding.
         odd = [(w, i) for w, m, i in zip(new, marked, ids, strict=True) if "".join(map(self.pieces.__getitem__, i)) != m]
         back = self.words.decode_batch([i for _, i in odd], skip_special_tokens=False)
         self.broken.update(w for (w, _), t in zip(odd, back, strict=True) if t != w)
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """The ids of each text, and whether they decode to what the normaliser keeps of it."""
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool | None]]:
+        """The ids of each text, whether they decode to what the normaliser keeps of it, and parity.
+
+        Parity is whether the ``sentencepiece`` library gives the same ids for all words of the
+        text, or None if only the whole text can tell.
+        """
         if self.plain:
             lines = [" " + t.replace(MARK, " ") if t else "" for t in texts]
         else:
@@ -166,7 +178,8 @@ class PieceEncoder:
             if not words <= self.known.keys():  # what was known has just been dropped
                 self._learn(words)
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.int32) for p in parts]
-        return ids, [not self.broken or self.broken.isdisjoint(p) for p in parts]
+        parity = [self.different.isdisjoint(p) if self.original else None for p in parts]
+        return ids, [not self.broken or self.broken.isdisjoint(p) for p in parts], parity
 
 
 _WORD = re.compile(" +[^ \n]*|[^ \n]+|\n+")
@@ -201,9 +214,10 @@ def encode_documents(docs: DataFrame, model_path: str, compare_every: int = 50)
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``ids``, ``n_tokens``, ``restored`` (decoding gives the text, as far as the model's
     normaliser keeps it) and ``parity``: whether the ``sentencepiece`` library gives the same
-    ids, for the texts whose checksum is divisible by ``compare_every``, else null. Null and
-    empty texts have no ids and count as restored. ``model_path`` is a file on the driver; it
-    is sent to the executors.
+    ids. Where words are encoded apart, it is asked for each distinct word, and again for the
+    whole of the texts whose checksum is divisible by ``compare_every``; else for every whole
+    text. Null and empty texts have no ids and count as restored. ``model_path`` is a file on
+    the driver; it is sent to the executors.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     name = os.path.basename(model_path)
@@ -214,10 +228,10 @@ def encode_documents(docs: DataFrame, model_path: str, compare_every: int = 50)
         for batch in batches:
             for part in _chunks(batch.column(1)):
                 texts = [t or "" for t in batch.column(1)[part].to_pylist()]
-                ids, same = encoder.encode(texts)
+                ids, same, by_words = encoder.encode(texts)
                 parity = [
-                    _original(name).encode(t) == i.tolist() if zlib.crc32(t.encode()) % compare_every == 0 else None
-                    for t, i in zip(texts, ids, strict=True)
+                    _original(name).encode(t) == i.tolist() if p is None or (p and zlib.crc32(t.encode()) % compare_every == 0) else p
+                    for t, i, p in zip(texts, ids, by_words, strict=True)
                 ]
                 sizes = [len(i) for i in ids]
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstream.llm.notices import find_notices, scan
-from millstream.llm.pieces import decode_ids, default_model, encode_documents
+from millstream.llm.pieces import PieceEncoder, decode_ids, default_model, encode_documents
 
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -55,3 +55,26 @@ def test_round_trip_and_parity(spark, medium):
     back = {r.doc_id: r.text for r in decode_ids(rows, default_model()).collect()}
     for r in docs.collect():
         assert back[r.doc_id] == (r.text or "").replace("▁", " ")
+
+
+def test_every_text_is_compared(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    assert encode_documents(docs, default_model()).where("parity IS NULL OR NOT parity").count() == 0
+
+
+def test_wrong_ids_are_noticed():
+    with open(default_model(), "rb") as file:
+        encoder = PieceEncoder(file.read())
+    right = encoder.words
+
+    class Wrong:
+        """Swaps the ids of one word for those of another."""
+
+        decode_batch = right.decode_batch
+
+        @staticmethod
+        def encode_batch_fast(words, **options):
+            return right.encode_batch_fast(["▁other" if w == "▁word" else w for w in words], **options)
+
+    encoder.words = Wrong
+    assert encoder.encode(["a word here", "nothing  else\nhere", ""])[2] == [False, True, True]
