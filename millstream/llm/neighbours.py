@@ -21,7 +21,7 @@ from millstream.llm.vectors import matrix, usable
 
 #: Vectors that the trees are fitted on, at most; all are indexed.
 SAMPLE_ROWS = 10_000
-#: Trees, levels of each, and leaves that a query visits in all trees together.
+#: Trees, levels of each, and leaves that a query visits in all trees together, at least.
 TREES, DEPTH, VISITS = 12, 5, 64
 #: Vectors of a leaf that are compared at once.
 PART_ROWS = 4096
@@ -52,12 +52,16 @@ def leaves_of(margins: np.ndarray) -> np.ndarray:
     return at - (2**DEPTH - 1) + np.arange(margins.shape[1]) * 2**DEPTH
 
 
-def visited(margins: np.ndarray, visits: int) -> list[int]:
-    """The leaves that one query visits, the nearest first, from its margins (trees, nodes)."""
-    inner, found = margins.shape[1], []
+def visited(margins: np.ndarray, visits: int, held: list[int], enough: int) -> list[int]:
+    """The leaves that one query visits, the nearest first, from its margins (trees, nodes).
+
+    ``held`` has the number of vectors in each leaf. It goes on after ``visits`` leaves until
+    those of one tree, which share no vector, hold ``enough`` of them.
+    """
+    inner, found, seen = margins.shape[1], [], [0] * len(margins)
     queue = [(0.0, tree, 0) for tree in range(len(margins))]
     margins = margins.tolist()
-    while queue and len(found) < visits:
+    while queue and (len(found) < visits or max(seen) < enough):
         away, tree, node = heapq.heappop(queue)
         while node < inner:
             margin = margins[tree][node]
@@ -65,6 +69,7 @@ def visited(margins: np.ndarray, visits: int) -> list[int]:
             heapq.heappush(queue, (away + margin * margin, tree, far))
             node = near
         found.append(node - inner + tree * (inner + 1))
+        seen[tree] += held[found[-1]]
     return found
 
 
@@ -86,26 +91,34 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, visits: int = V
     shared = rows.sparkSession.sparkContext.broadcast(fit_trees(matrix(sample.column("embedding"))))
     rows = rows.where(F.size("embedding") == size).withColumn("query", F.coalesce(is_query, F.lit(False)))
 
-    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def margins_of(rows: pa.RecordBatch) -> np.ndarray:
         directions, limits = shared.value
+        return np.einsum("nd,tid->nti", matrix(rows.column("embedding")), directions, optimize=True) - limits
+
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, batch.num_rows, 1024):
                 rows = batch.slice(part, 1024)
-                x = matrix(rows.column("embedding"))
-                margins = np.einsum("nd,tid->nti", x, directions, optimize=True) - limits
-                queries = rows.column("query").to_numpy(zero_copy_only=False)
-                stay = [leaf.tolist() for leaf in leaves_of(margins)]
-                visit = [visited(m, visits) if q else [] for m, q in zip(margins, queries, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("vec_id"), rows.column("embedding"), pa.array(stay), pa.array(visit, pa.list_(pa.int64()))],
-                    ["vec_id", "embedding", "stay", "visit"],
-                )
+                yield rows.append_column("stay", pa.array(leaves_of(margins_of(rows)).tolist(), pa.list_(pa.int64())))
+
+    placed = settled(rows.mapInArrow(filed, "vec_id long, embedding array<double>, query boolean, stay array<long>"))
+    held = [0] * (TREES * 2**DEPTH)
+    for leaf, count in placed.select(F.explode("stay").alias("leaf")).groupBy("leaf").count().collect():
+        held[leaf] = count
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, batch.num_rows, 1024):
+                rows = batch.slice(part, 1024)
+                visit = [visited(m, visits, held, k + 1) for m in margins_of(rows)]
+                yield rows.append_column("visit", pa.array(visit, pa.list_(pa.int64())))
 
-    placed = settled(rows.mapInArrow(filed, "vec_id long, embedding array<double>, stay array<long>, visit array<long>"))
+    queries = placed.where("query").select("vec_id", "embedding")
+    sent_out = settled(queries.mapInArrow(sent, "vec_id long, embedding array<double>, visit array<long>"))
     stay = placed.select("vec_id", "embedding", F.explode("stay").alias("leaf"))
     parts = stay.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     stay = stay.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    ask = placed.select("vec_id", "embedding", F.explode("visit").alias("leaf")).join(parts, "leaf")
+    ask = sent_out.select("vec_id", "embedding", F.explode("visit").alias("leaf")).join(parts, "leaf")
     # The queries of a leaf are cut into blocks too, and each block meets each part.
     blocks = ask.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("blocks"))
     stay = stay.join(blocks, "leaf").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))

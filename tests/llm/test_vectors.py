@@ -93,3 +93,10 @@ def test_nearest_with_odd_rows_and_ties(vectors):
     assert [r.vec_id for r in got] == np.argsort(-score, kind="stable")[:12].tolist()
     assert nearest(vectors.limit(0), F.lit(True)).collect() == []
     assert nearest(vectors, F.lit(True), k=1000, visits=400).where("vec_id > 307").count() == 0
+
+
+def test_small_tables_give_all_candidates(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(10)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, got)) == [(i, 9) for i in range(10)]
