@@ -37,15 +37,6 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
-def only_object(value: Column, schema: str) -> Column:
-    """The message's one JSON object as ``schema``; null if there is anything else.
-
-    Read as the only element of an array, so that text after the object counts too.
-    """
-    parsed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit("]")), f"array<{schema}>")
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
-
-
 def of_json_type(field: Column, name: str, value: Column) -> Column:
     """``field`` unless the message holds it as another JSON type that Spark converts.
 
@@ -60,44 +51,45 @@ def of_json_type(field: Column, name: str, value: Column) -> Column:
     return F.when(special & ~quoted, None).otherwise(field)
 
 
-def decoded_event(value: Column) -> Column:
-    """Decode a message value into a struct of the eight event fields.
+def parsed_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``value`` and the one JSON object of each message as ``_object``.
+
+    The object is null if the message holds anything else. It is read as the first element
+    of an array whose second element names the text's hash, so that text after the object
+    counts too, even if it closes the array itself. The parsed array comes out of ``explode``:
+    Spark moves no filter and no expression across that, so each message is parsed once.
+    """
+    schema = f"array<{EVENT_SCHEMA.simpleString()[:-1]},_end:string>>"
+    text = F.col("_text")
+    mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    columns = list(dict.fromkeys([*keep, "value"]))
+    parsed = messages.select(*columns, message_text(F.col("value")).alias("_text")).select(
+        *columns, mark.alias("_mark"), F.explode_outer(F.array(F.from_json(framed, schema))).alias("_parsed")
+    )
+    elements = F.col("_parsed")
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1)).getField("_end") == F.col("_mark"))
+    return parsed.select(*columns, F.when(whole, F.get(elements, F.lit(0))).alias("_object"))
+
+
+def decode_messages(messages: DataFrame, keep: list[str] | None = None, is_object: str | None = None) -> DataFrame:
+    """Flatten each message into the event fields, keeping the ``keep`` columns.
 
-    ``timestamp`` is already parsed to a timestamp. Values that are not a
-    JSON object give a struct of nulls.
+    ``is_object`` names a further column: whether the message is valid UTF-8 that holds one
+    JSON object.
     """
-    parsed = only_object(value, EVENT_SCHEMA.simpleString())
+    keep = keep or []
     fields = []
     for name in EVENT_FIELDS:
-        field = parsed.getField(name)
+        field = F.col("_object").getField(name)
         if name == "timestamp":
             field = parse_timestamp(field)
         elif name != "production_count":
-            field = of_json_type(field, name, value)
+            field = of_json_type(field, name, F.col("value"))
         fields.append(field.alias(name))
-    return F.struct(*fields)
-
-
-def is_json_object(value: Column, decoded: list[Column] | None = None) -> Column:
-    """True when the message value is valid UTF-8 holding a JSON object.
-
-    With the ``decoded`` field columns of the same message, the extra parse
-    runs only for messages whose fields all came out null.
-    """
-    parsed_as_map = only_object(value, "map<string,string>").isNotNull()
-    test = F.coalesce(parsed_as_map, F.lit(False))
-    if decoded:
-        any_field = F.greatest(*[c.isNotNull() for c in decoded])
-        test = any_field | test
-    return test
-
-
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Flatten each message into the event fields, keeping the ``keep`` columns."""
-    keep = keep or []
-    return messages.select(*keep, decoded_event(F.col("value")).alias("_event")).select(
-        *keep, *[F.col("_event").getField(n).alias(n) for n in EVENT_FIELDS]
-    )
+    if is_object:
+        fields.append(F.col("_object").isNotNull().alias(is_object))
+    return parsed_messages(messages, keep).select(*keep, *fields)
 
 
 def calendar_parts(df: DataFrame, ts: str = "timestamp") -> DataFrame:

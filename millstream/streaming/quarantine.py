@@ -30,9 +30,9 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 def quarantined(messages: DataFrame) -> DataFrame:
     """Messages (batch or stream) that cannot become silver rows, with the reason."""
-    decoded = decode_messages(messages, keep=["topic_partition", "topic_offset", "broker_ts", "value"])
+    decoded = decode_messages(messages, ["topic_partition", "topic_offset", "broker_ts", "value"], "is_object")
     return (
-        decoded.withColumn("reason", quarantine_reason(decoded))
+        decoded.withColumn("reason", quarantine_reason())
         .where(F.col("reason").isNotNull())
         .select(*QUARANTINE_COLUMNS)
     )

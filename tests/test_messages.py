@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from millstream.functions.messages import decode_messages, encode_event
 from millstream.plans import quality, runs
 from millstream.plans import tables as T
+from millstream.streaming.bronze import bronze_rows
+from millstream.streaming.quarantine import quarantined
 from tests import reference_decoder as ref
 from tests.conftest import tables_dir
 
@@ -205,3 +207,21 @@ def test_encoding_keeps_nulls_and_nan(spark):
     assert '"timestamp":"2024-01-01T00:00:00.000005+00:00"' in value
     back = decode_messages(encode_event(df).select(F.col("value").cast("binary").alias("value"))).first()
     assert math.isnan(back.temperature) and back.vibration is None
+
+
+def test_text_that_closes_the_array_is_no_event(spark):
+    # Made-up messages: an object, then text that would end a JSON array around it.
+    values = [b'{"event_id":"e1"}] junk', b'{"event_id":"e2"}],[', b'{"event_id":"e3"},{"_end":"1"}]', b'{"event_id":"e4"}']
+    rows = decode_messages(spark.createDataFrame([(bytearray(v),) for v in values], "value binary"), is_object="whole").collect()
+    assert [(r.event_id, r.whole) for r in rows] == [(None, False), (None, False), (None, False), ("e4", True)]
+
+
+@pytest.mark.parametrize("plan", ["bronze", "quality", "quarantine"])
+def test_each_message_is_parsed_once(spark, small, plan):
+    messages = T.messages(spark, small)
+    df = {
+        "bronze": lambda: bronze_rows(messages),
+        "quality": lambda: quality.message_quality_hourly(spark, small),
+        "quarantine": lambda: quarantined(messages),
+    }[plan]()
+    assert 1 <= df._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
