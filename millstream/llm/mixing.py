@@ -9,7 +9,7 @@ epoch's seeded order, the documents that fill the rest of its budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.llm.tables import corpus_table, settled
@@ -59,14 +59,20 @@ def share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict, budget: float, epochs: int) -> DataFrame:
     """The token budget of each leaf. ``leaves`` has the levels and ``tokens``."""
+
+    def weight(level: str) -> Column:
+        found = F.lit(1.0)
+        for name, value in weights.get(level, {}).items():
+            found = F.when(F.col(level) == name, F.lit(float(value))).otherwise(found)
+        return found
+
+    # Leaves that can't be drawn give their branches no capacity.
+    for level in levels:
+        leaves = leaves.where(weight(level) > 0)
     known = None
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
-        own = weights.get(levels[depth - 1], {})
-        weight = F.lit(1.0)
-        for name, value in own.items():
-            weight = F.when(F.col(levels[depth - 1]) == name, F.lit(float(value))).otherwise(weight)
-        nodes = leaves.groupBy(*path).agg((F.sum("tokens") * float(epochs)).alias("capacity")).withColumn("weight", weight)
+        nodes = leaves.groupBy(*path).agg((F.sum("tokens") * float(epochs)).alias("capacity")).withColumn("weight", weight(levels[depth - 1]))
         nodes = nodes.where("capacity > 0").withColumn("_node", F.col(levels[depth - 1]))
         if known is None:
             nodes = nodes.withColumns({"budget": F.lit(float(budget)), "_root": F.lit(0)})

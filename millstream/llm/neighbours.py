@@ -73,6 +73,25 @@ def visited(margins: np.ndarray, visits: int, held: list[int], enough: int) -> l
     return found
 
 
+def best_of(
+    query: np.ndarray, own: int, x: np.ndarray, ids: np.ndarray, held: np.ndarray, products: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best of the ``held`` rows of ``x``, the smaller ids of equal scores.
+
+    A matrix product may differ in its last digits for equal vectors. It only tells which rows can
+    be among the best; these are summed again one by one, so that equal vectors have equal scores.
+    """
+    error = len(query) * 1e-15 * (np.abs(x[held]) @ np.abs(query))
+    rows = ids[held] != own
+    if rows.sum() > k:
+        least = np.partition((products - error)[rows], -k)[-k]
+        rows &= products + error >= least
+    rows = held[rows]
+    scores = (x[rows] * query).sum(axis=1)
+    order = np.lexsort((ids[rows], -scores))[:k]
+    return ids[rows][order], scores[order]
+
+
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, visits: int = VISITS) -> DataFrame:
     """The ``k`` nearest other vectors found for each query, by inner product.
 
@@ -140,16 +159,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, visits: int = V
             held = order[~asks[order]]
             for start in range(0, int(asks.sum()), 256) if len(held) else []:
                 queries = np.flatnonzero(asks)[start : start + 256]
-                # Rounded, so that equal vectors tie and the smaller id comes first.
-                score = np.round(x[queries] @ x[held].T, 12)
-                score[ids[queries][:, None] == ids[held][None, :]] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                q, c = np.repeat(queries, best.shape[1]), held[best.ravel()]
-                some = ids[q] != ids[c]
-                q, c = q[some], c[some]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[q]), pa.array(ids[c]), pa.array((x[q] * x[c]).sum(axis=1))], ["query_id", "vec_id", "score"]
-                )
+                best = [best_of(x[q], ids[q], x, ids, held, products, k) for q, products in zip(queries, x[queries] @ x[held].T, strict=True)]
+                found = [pa.array(np.concatenate(part)) for part in zip(*best, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[queries], [len(b[0]) for b in best])), *found], ["query_id", "vec_id", "score"])
 
     found = (
         both.repartition("task").sortWithinPartitions("task").mapInArrow(ranked, "query_id long, vec_id long, score double").distinct()

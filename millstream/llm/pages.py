@@ -1,10 +1,10 @@
 """The main text of web pages, by boosted trees over their element trees.
 
-Each element is described by the text, links and tags below it, its depth, its place
-among among its siblings and the words of its tag and attributes. and attributes. Boosted trees, trained on
-elements whose own markup says what they are, score the others too. The decision is
-taken for the whole tree at once: an element can only count as content if its parent
-does, and of all such choices the one with the highest total score is taken.
+Each element is described by the text, links and tags below it, its depth, its place among
+its siblings and the words of its tag and attributes. Elements within a line count too if they
+have such words. Boosted trees, trained on elements whose own markup says what they are, score
+the others too. The decision is taken for the whole tree at once: an element can only count as
+content if its parent does, and of all such choices the one with the highest total score is taken.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SAMPLE_PAGES = 400
 #: Log odds of the page itself, and at most of any element.
 SURE = 8.0
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.DOTALL)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|<[!?][^>]*>|[^<]+|<", re.DOTALL)
 _ATTRIBUTES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 #: White space of HTML; a no-break space is a character of the text.
@@ -39,6 +39,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text is never shown as text of the page.
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes".split())
 HIDDEN = RAW | frozenset("head svg math select button option object canvas audio video datalist".split())
+#: Elements that a page's head may hold; anything else begins the body.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: Elements of other languages, in which ``/>`` ends an element.
+FOREIGN = frozenset("svg math".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -57,14 +61,17 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 
 
 class Element:
-    """An element, the blocks of text right in it, and sums over all below it."""
+    """An element, its place among its siblings, and sums over all below it."""
 
-    __slots__ = ("tag", "words", "parent", "depth", "children", "chars", "linked", "tags", "stops", "score", "aside")
+    __slots__ = ("place", "tag", "words", "parent", "depth", "children", "chars", "linked", "tags", "stops", "score", "aside")
 
     def __init__(self, tag: str, words: frozenset[str], parent: Element | None) -> None:
         self.tag, self.words, self.parent = tag, words, parent
         self.depth = parent.depth + 1 if parent else 0
         self.children: list[Element] = []
+        self.place = len(parent.children) if parent else 0
+        if parent:
+            parent.children.append(self)
         self.chars = self.linked = self.stops = 0
         self.tags, self.score, self.aside = 1, 0.0, False
 
@@ -88,14 +95,31 @@ def tokens(page: str) -> Iterator[re.Match]:
                 break
 
 
+def begins_body(token: re.Match) -> bool:
+    """Whether a tag or text before the body begins it or can only be part of it."""
+    if token[2]:
+        return not token[1] and token[2].lower() not in HEAD_PARTS | {"html", "head"}
+    return bool(token[0].strip()) and token[0][:2] not in ("<!", "<?")
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
-    """The block elements of a page in order, and its pieces of text; None ends a block."""
+    """The elements of a page in order, and its pieces of text; None ends a block.
+
+    They are its blocks, and the elements within a line that have a class, an id or a role.
+    """
     root = Element("html", frozenset(), None)
     elements, pieces = [root], []
     open_tags: list[tuple[str, Element]] = [("html", root)]
     hidden, links = 0, 0
     for token in tokens(page):
         text, name = token[0], token[2]
+        if open_tags[-1][0] in ("html", "head") and begins_body(token):
+            # The tags that end the head and begin the body may be missing.
+            hidden -= len(open_tags) - 1
+            del open_tags[1:]
+            if not name or name.lower() != "body":
+                elements.append(Element("body", frozenset(), root))
+                open_tags.append(("body", elements[-1]))
         if name is None:
             if text.startswith("<!") or text.startswith("<?") or hidden:
                 continue
@@ -126,18 +150,17 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
             ends |= CLOSES.get(name, set())
             while len(open_tags) > 1 and open_tags[-1][0] in ends:
                 open_tags.pop()
-        if name in VOID or name == "html":
+        if name in VOID or name == "html" or (name == "body" and any(t == "body" for t, _ in open_tags)):
+            continue
+        if token[3].endswith("/") and (name in FOREIGN or any(t in FOREIGN for t, _ in open_tags)):
             continue
         parent = open_tags[-1][1]
-        if name in BLOCKS:
-            words = frozenset(_PARTS.findall(" ".join(a or b or c for a, b, c in _ATTRIBUTES.findall(token[3])).lower())) if token[3] else frozenset()
+        words = frozenset(_PARTS.findall(" ".join(a or b or c for a, b, c in _ATTRIBUTES.findall(token[3])).lower())) if token[3] else frozenset()
+        if name in BLOCKS or (words and not hidden):
             parent = Element(name, words, parent)
-            parent.parent.children.append(parent)
             elements.append(parent)
         else:
             parent.tags += 1
-            if token[3] and "comment" in token[3].lower() or "sidebar" in token[3].lower():
-                parent.tags += 1
         open_tags.append((name, parent))
         hidden += name in HIDDEN
         links += name == "a"
@@ -169,9 +192,12 @@ def ancestors(element: Element) -> Iterator[Element]:
         yield element
 
 
+#: Traits that come from an element's words, and that which says that it isn't content.
+WORDS, ASIDE = [9, 11, 12], 11
+
+
 def traits(element: Element, with_words: bool = True) -> list[float]:
     parent = element.parent or element
-    place = parent.children.index(element) if element.parent and len(parent.children) < 50 else 0
     return [
         math.log1p(element.chars),
         element.linked / (element.chars + 1),
@@ -180,7 +206,7 @@ def traits(element: Element, with_words: bool = True) -> list[float]:
         float(element.depth),
         element.chars / (parent.chars + 1),
         math.log1p(len(parent.children)),
-        place / (len(parent.children) + 1),
+        element.place / (len(parent.children) + 1),
         float(len(element.children)),
         float(with_words and bool(element.words & CONTENT_WORDS)),
         float(element.tag in ("ul", "ol", "li", "table", "tr", "td")),
@@ -216,7 +242,19 @@ def fit_pages(pages: DataFrame) -> list[Tree] | None:
     rows = sample.mapInArrow(read, "traits array<double>, label int").toPandas()
     if rows["label"].nunique() < 2:
         return None
-    return fit_boosted(np.array(rows["traits"].tolist()), rows["label"].to_numpy(dtype=np.float64), trees=20)
+    return learn(np.array(rows["traits"].tolist()), rows["label"].to_numpy(dtype=np.float64))
+
+
+def learn(rows: np.ndarray, labels: np.ndarray) -> list[Tree]:
+    """Trees from the traits of labelled elements.
+
+    What says that it isn't content is also shown in the place of content, so that the trees
+    know an advert within an article too.
+    """
+    aside, content = rows[rows[:, ASIDE] > 0], rows[labels > 0]
+    moved = content[np.random.default_rng(0).integers(0, len(content), len(aside))]
+    moved[:, WORDS] = aside[:, WORDS]
+    return fit_boosted(np.concatenate([rows, moved]), np.concatenate([labels, np.zeros(len(moved))]), trees=20)
 
 
 def decide(elements: list[Element]) -> set[int]:

@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from millstream.llm.tables import corpus_table
+from millstream.llm.tables import corpus_table, tidy
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -141,14 +141,19 @@ class PieceEncoder:
         self.words.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.pieces = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.plain = self.by_word and isinstance(self.normalizer[0], normalizers.Prepend)
-        self.known: dict[str, bytes] = {}
-        self.broken: set[str] = set()
+        self.known: dict[str, bytes]
+        self.broken: set[str]
+        self.different: set[str]
+        self.forget()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=model + SPACES_KEPT) if self.by_word and self.plain else None
-        self.different: set[str] = set()
+
+    def forget(self) -> None:
+        """Drops all words."""
+        self.known, self.broken, self.different = {}, set(), set()
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.KNOWN_WORDS:
-            self.known, self.broken, self.different = {}, set(), set()
+            self.forget()
         new = [w for w in words if w not in self.known]
         marked = [w.replace(" ", MARK) for w in new]
         batches = (marked[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
@@ -225,23 +230,26 @@ def encode_documents(docs: DataFrame, model_path: str, compare_every: int = 50)
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = _encoder(name)
-        for batch in batches:
-            for part in _chunks(batch.column(1)):
-                texts = [t or "" for t in batch.column(1)[part].to_pylist()]
-                ids, same, by_words = encoder.encode(texts)
-                parity = [
-                    _original(name).encode(t) == i.tolist() if p is None or (p and zlib.crc32(t.encode()) % compare_every == 0) else p
-                    for t, i, p in zip(texts, ids, by_words, strict=True)
-                ]
-                sizes = [len(i) for i in ids]
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], lists, pa.array(sizes, pa.int64()), pa.array(same, pa.bool_()), pa.array(parity, pa.bool_())],
-                    ["doc_id", "ids", "n_tokens", "restored", "parity"],
-                )
+        try:
+            for batch in batches:
+                for part in _chunks(batch.column(1)):
+                    texts = [t or "" for t in batch.column(1)[part].to_pylist()]
+                    ids, same, by_words = encoder.encode(texts)
+                    parity = [
+                        _original(name).encode(t) == i.tolist() if p is None or (p and zlib.crc32(t.encode()) % compare_every == 0) else p
+                        for t, i, p in zip(texts, ids, by_words, strict=True)
+                    ]
+                    sizes = [len(i) for i in ids]
+                    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[part], lists, pa.array(sizes, pa.int64()), pa.array(same, pa.bool_()), pa.array(parity, pa.bool_())],
+                        ["doc_id", "ids", "n_tokens", "restored", "parity"],
+                    )
+        finally:
+            encoder.forget()  # the worker keeps the encoder for its next tasks
 
     docs = docs.selectExpr("cast(doc_id AS long) AS doc_id", "cast(text AS string) AS text")
-    return docs.mapInArrow(encoded, "doc_id long, ids array<int>, n_tokens long, restored boolean, parity boolean")
+    return docs.mapInArrow(tidy(encoded), "doc_id long, ids array<int>, n_tokens long, restored boolean, parity boolean")
 
 
 def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:

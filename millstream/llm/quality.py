@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import corpus_table
+from millstream.llm.tables import corpus_table, tidy
 from millstream.llm.trees import Tree, fit_boosted
 
 #: Labelled documents that the trees are fitted on, at most.
@@ -128,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> FlatTrees | None:
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("text", "quality")
-        .mapInArrow(described, "found array<double>, quality long")
+        .mapInArrow(tidy(described), "found array<double>, quality long")
         .toArrow()
     )
     if not len(known):
@@ -165,7 +165,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1).to_pylist()))], ["doc_id", "score"])
 
-    return docs.mapInArrow(scored, "doc_id long, score double").withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    return docs.mapInArrow(tidy(scored), "doc_id long, score double").withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def held_out() -> F.Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import corpus_table
+from millstream.llm.tables import corpus_table, tidy
 from millstream.llm.trees import Tree, fit_forest, forest_chance
 
 #: Findings that the forest is trained on, at most.
@@ -95,7 +95,7 @@ def _found(docs: DataFrame) -> DataFrame:
                 traits, labels = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(traits), pa.array(labels, pa.int32())], ["traits", "label"])
 
-    return docs.select("text").mapInArrow(scanned, "traits array<double>, label int")
+    return docs.select("text").mapInArrow(tidy(scanned), "traits array<double>, label int")
 
 
 def train(findings: DataFrame) -> list[Tree] | None:
@@ -148,7 +148,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
                 types = [pa.int64()] * 3 + [pa.string(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    found = docs.mapInArrow(scanned, "doc_id long, start long, end long, kind string, chance double")
+    found = docs.mapInArrow(tidy(scanned), "doc_id long, start long, end long, kind string, chance double")
     return found.withColumn("secret", F.col("chance") >= 0.5)
 
 
@@ -169,7 +169,7 @@ def mask_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    out = docs.mapInArrow(masked, docs.schema)
+    out = docs.mapInArrow(tidy(masked), docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out

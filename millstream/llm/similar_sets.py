@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from millstream.llm.components import connected_components, spanning_links
 from millstream.llm.shingles import mixed, shingle_sets
-from millstream.llm.tables import corpus_table, settled, task_rows
+from millstream.llm.tables import corpus_table, settled, task_rows, tidy
 
 #: Documents that a block holds on average, at most.
 GROUP_ROWS = 256
@@ -37,7 +37,7 @@ LEADERS = 2
 #: Slots of the list of wanted ids: 2 to this power.
 SLOT_BITS = 20
 #: Matrix cells that are held at once while two blocks are compared.
-BLOCK_CELLS = 1 << 24
+BLOCK_CELLS = 1 << 22
 
 
 def key_steps(percent: int) -> np.ndarray:
@@ -145,7 +145,7 @@ def linked_texts(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -
         .select("doc_id", "text", "set_key", "task", "side")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(compared, "a long, b long")
+        .mapInArrow(tidy(compared), "a long, b long")
     )
 
 
@@ -254,7 +254,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 ["doc_id", "n_shingles", "set_key", "keys"],
             )
 
-    sets = settled(docs.mapInArrow(described, "doc_id long, n_shingles long, set_key binary, keys array<long>"))
+    sets = settled(docs.mapInArrow(tidy(described), "doc_id long, n_shingles long, set_key binary, keys array<long>"))
     distinct_sets = settled(
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,22 @@ def settled(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``function`` for ``mapInArrow``, giving memory back to the system at the end of each task.
+
+    Python workers outlive their tasks; what they hold on to is missing in later stages.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each value of ``task``, whose rows follow each other."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import corpus_table
+from millstream.llm.tables import corpus_table, tidy
 
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE_DOCS = 5000
@@ -68,7 +68,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["run", "n"])
 
-    found = docs.select("text").mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(tidy(counted), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(CLASSES**4)
     total[found["run"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.float64)
     return total
@@ -268,7 +268,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[float, d
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("text", "toxic")
-        .mapInArrow(read, "traits binary, toxic long")
+        .mapInArrow(tidy(read), "traits binary, toxic long")
         .toArrow()
     )
     found = [np.frombuffer(t.as_buffer(), dtype=np.int64) for t in rows.column("traits")]
@@ -290,7 +290,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
     docs = docs.selectExpr("cast(doc_id AS long) AS doc_id", "cast(text AS string) AS text")
-    found = docs.mapInArrow(scored, "doc_id long, score double")
+    found = docs.mapInArrow(tidy(scored), "doc_id long, score double")
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -317,7 +317,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array([of(t) < 0.5 for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.mapInArrow(tidy(kept), docs.schema)
 
 
 def held_out() -> F.Column:

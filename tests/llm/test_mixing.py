@@ -18,6 +18,12 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == pytest.approx({"w": 20, "x": 10, "y": 380 / 3 - 10, "z": 760 / 3})
 
 
+def test_branches_left_out_have_no_capacity(spark):
+    leaves = spark.createDataFrame([("a", "x", 50.0), ("a", "never", 1000.0), ("b", "y", 1000.0)], "top string, leaf string, tokens double")
+    got = leaf_budgets(leaves, ("top", "leaf"), {"leaf": {"never": 0.0}}, 300.0, 1).collect()
+    assert {r.leaf: r.budget for r in got} == pytest.approx({"x": 50, "y": 250})
+
+
 def plain_words(n):
     return " ".join(["word"] * n)
 

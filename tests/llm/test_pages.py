@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millstream.llm.pages import decide, extract_pages, labelled, main_texts, parse
+from millstream.llm.pages import decide, extract_pages, labelled, learn, main_texts, parse
 from millstream.llm.trees import fit_boosted
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head>
@@ -60,12 +60,36 @@ def test_text_after_scripts(script):
 
 def test_no_content_inside_what_is_dropped():
     elements, _ = parse("<div><div><p>x</p></div><div><p>y</p></div></div>")
-    for element, score in zip(elements, [1, -1, -5, 3, 1, 1], strict=True):
+    for element, score in zip(elements, [1, 1, -1, -5, 3, 1, 1], strict=True):
         element.score = score
     # The first inner block isn't worth its parent's cost; the second is, and takes its parent along.
-    assert decide(elements) == {id(elements[i]) for i in (0, 1, 4, 5)}
+    assert decide(elements) == {id(elements[i]) for i in (0, 1, 2, 5, 6)}
 
 
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert extract_pages(empty).collect() == []
+
+
+@pytest.fixture(scope="module")
+def learned():
+    plain = PAGE.format(open="<article>", close="</article>")
+    x, y = zip(*labelled(plain), strict=True)
+    return plain, learn(np.array(x * 30), np.array(y * 30, dtype=float))
+
+
+def test_missing_tags_around_the_head(learned):
+    plain, trees = learned
+    page = plain.replace("<body", "<head><title>t</title><meta a=b></head><body")
+    cut = [page.replace("</head>", ""), page.replace("</head>", "").replace("</body>", "").replace('<body class="page">', "")]
+    assert main_texts([page, *cut], trees) == [TEXT] * 3
+
+
+def test_markup_within_lines(learned):
+    plain, trees = learned
+    first = plain.index("<p>", plain.index("<article>")) + 3
+    for inside in ['<span class="advert">Buy now!</span>', "<svg/>", '<svg><path d="M0 0"/></svg>', "<math/>"]:
+        assert main_texts([plain[:first] + inside + plain[first:]], trees) == [TEXT], inside
+    assert main_texts([plain.replace("<p>", "<p title=it's>")], trees) == [TEXT]
+    menu = '<span class="menu"><a href="/">Home</a></span>'
+    assert main_texts([plain.replace('<body class="page">', '<body class="page">' + menu)], trees) == [TEXT]

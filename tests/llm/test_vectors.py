@@ -100,3 +100,15 @@ def test_small_tables_give_all_candidates(spark):
     rows = [(i, rng.normal(size=64).tolist()) for i in range(10)]
     got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).groupBy("query_id").count().collect()
     assert sorted(map(tuple, got)) == [(i, 9) for i in range(10)]
+
+
+@pytest.mark.parametrize("scale", [1e-7, 1.0, 1e7])
+def test_nearest_at_any_scale(spark, scale):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(700, 16)), 2, axis=0) * scale
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest(rows, F.col("vec_id") % 100 == 0, k=9, visits=400).orderBy("query_id", "rank").collect()
+    for q in range(0, len(x), 100):
+        scores = (x * x[q]).sum(axis=1)
+        best = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:9]
+        assert [(r.vec_id, r.score) for r in got if r.query_id == q] == [(i, scores[i]) for i in best]
