@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.tables import corpus_table, tidy
+from millstream.llm.tables import corpus_table, give_back, tidy
 
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE_DOCS = 5000
@@ -205,10 +205,10 @@ def learn(docs: list[np.ndarray], labels: np.ndarray) -> tuple[float, dict[int,
     def columns(doc: np.ndarray) -> np.ndarray:
         at = np.searchsorted(names, doc)
         inside = at < len(names)
-        return at[inside][names[at[inside]] == doc[inside]]
+        return at[inside][names[at[inside]] == doc[inside]].astype(np.int32)
 
     places = [columns(d) for d in docs]
-    owner, column = np.repeat(np.arange(len(docs)), [len(p) for p in places]), np.concatenate(places)
+    owner, column = np.repeat(np.arange(len(docs), dtype=np.int32), [len(p) for p in places]), np.concatenate(places)
     del places
     seen, toxic = np.bincount(column, minlength=len(names)), labels > 0
     share = family_shares(owner, column, seen, len(labels))
@@ -261,7 +261,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[float, d
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
         for batch in batches:
-            found = [np.fromiter(reader.text(t), dtype=np.int64).tobytes() for t in batch.column(0).to_pylist()]
+            found = [np.fromiter(reader.text(t), dtype=np.uint32).tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["traits", "toxic"])
 
     rows = (
@@ -271,7 +271,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[float, d
         .mapInArrow(tidy(read), "traits binary, toxic long")
         .toArrow()
     )
-    found = [np.frombuffer(t.as_buffer(), dtype=np.int64) for t in rows.column("traits")]
+    found = [np.frombuffer(t.as_buffer(), dtype=np.uint32) for t in rows.column("traits")]
     return learn(found, rows.column("toxic").to_numpy())
 
 
@@ -298,6 +298,7 @@ def scorer(docs: DataFrame, labels: DataFrame) -> Callable[[], Callable[[str | N
     """Fits the models; returns what makes a scoring function inside a task."""
     model = letter_model(letter_counts(docs))
     start, weights = fit(docs, labels, model)
+    give_back()
     shared = docs.sparkSession.sparkContext.broadcast((model, start, weights))
 
     def make() -> Callable[[str | None], float]:
