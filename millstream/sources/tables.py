@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millstream.schemas import PARTS
+from millstream.sources import key_index
 
 
 def table_path(tables: str, name: str) -> str:
@@ -123,9 +124,10 @@ def upsert(
     their own are refused: their files must not be rewritten from outside.
 
     ``rows_move=False`` states that a key's partition never changes (the
-    partition columns derive from the key), which spares a scan of the
-    target's keys; by default that is assumed only when the key contains the
-    partition columns.
+    partition columns derive from the key); by default that is assumed only
+    when the key contains the partition columns. Where rows with a single key
+    column may move, an index of the stored keys names the partitions to look
+    in (see :mod:`millstream.sources.key_index`); the first upsert builds it.
     """
     if fmt != "parquet":
         raise ValueError(f"use MERGE to upsert into a {fmt} table")
@@ -133,9 +135,6 @@ def upsert(
     parts = list(parts)
     schema = full_schema(spark, path, schema, fmt)
     target = read_table(spark, path, schema, fmt)
-    kept_columns = [c for c in target.columns if c not in source.columns]
-    if kept_columns:
-        source = source.join(target.select(*keys, *kept_columns), keys, "left")
     source_keys = source.select(*keys).where(
         F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
     ) if len(keys) > 1 else source.select(*keys).where(F.col(keys[0]).isNotNull())
@@ -149,13 +148,13 @@ def upsert(
     if rows_move:
         # A replaced row may live in another partition than its new version.
         # Partitions that only lose rows are few; list them.
-        moved_from = (
-            target.select(*keys, *parts)
-            .join(source_keys, keys, "left_semi")
-            .select(*parts)
-            .distinct()
-            .join(source_parts, parts, "left_anti")
-        )
+        if len(keys) == 1:
+            ensure_index(spark, path, keys[0], parts)
+            held = key_index.hours_of_keys(keyed(source, keys[0], parts), path)
+            key_index.add_entries(keyed(source, keys[0], parts), path)
+        else:
+            held = target.select(*keys, *parts).join(source_keys, keys, "left_semi")
+        moved_from = held.select(*parts).distinct().join(source_parts, parts, "left_anti")
         vacated = [tuple(r) for r in moved_from.collect()]
         if vacated:
             vacated_parts = spark.createDataFrame(vacated, source_parts.schema)
@@ -164,9 +163,11 @@ def upsert(
     # The touched partitions number at most the hours in the source plus the
     # hours holding replaced rows: a small table, and broadcasting it lets
     # dynamic partition pruning skip every other partition of the target.
-    kept = target.join(F.broadcast(touched), parts, "left_semi").join(
-        source_keys, keys, "left_anti"
-    )
+    held = target.join(F.broadcast(touched), parts, "left_semi")
+    kept = held.join(source_keys, keys, "left_anti")
+    kept_columns = [c for c in target.columns if c not in source.columns]
+    if kept_columns:
+        source = source.join(held.select(*keys, *kept_columns), keys, "left")
     new_contents = kept.unionByName(source, allowMissingColumns=True)
     new_contents = new_contents.select(*dict.fromkeys([*schema.fieldNames(), *source.columns]))
 
@@ -192,6 +193,17 @@ def upsert(
             empty.write.format(fmt).mode("overwrite").save(_partition_dir(path, parts, values))
 
 
+def keyed(df: DataFrame, key: str, parts: Sequence[str] = PARTS) -> DataFrame:
+    """``key`` and the partition columns of the rows that have a key, as the key index takes them."""
+    return df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), *parts)
+
+
+def ensure_index(spark: SparkSession, path: str, key: str, parts: Sequence[str] = PARTS) -> None:
+    """Index the keys of a table that has no index yet."""
+    if not table_exists(spark, key_index.index_path(path)):
+        key_index.build_index(keyed(read_table(spark, path), key, parts), path)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str], fmt: str) -> None:
     """Replace exactly the partitions ``df`` holds rows for."""
     (

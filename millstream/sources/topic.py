@@ -2,16 +2,19 @@
 
 Every reader returns the same columns: ``topic``, ``topic_partition``,
 ``topic_offset``, ``broker_ts`` and the raw ``value`` bytes. Live topics are
-read from Kafka; a landing folder of Parquet files (what a topic archiver
-writes) works the same way offline.
+read from Kafka; offline, a landing folder works the same way. It holds Parquet
+files, as a topic archiver writes them, or text files with a message per line, as
+:func:`publish` writes them.
 """
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millstream.schemas import MESSAGE_SCHEMA
+from millstream.sources.workspace import scratch_path
 
 TOPIC = "machine_events"
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
@@ -55,12 +58,14 @@ def topic_stream(
     kafka: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    lines: bool = False,
 ) -> DataFrame:
     """Subscribe to the topic as a stream.
 
     Give ``kafka`` (see :func:`kafka_options`) for a live topic, or ``path`` for
-    a landing folder of Parquet message files. The per-trigger limits bound the
-    size of each micro-batch.
+    a landing folder of Parquet message files, or with ``lines`` of published text
+    files. Published lines have no partition or offset and arrive when their file was
+    written. The per-trigger limits bound the size of each micro-batch.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka)
@@ -69,10 +74,18 @@ def topic_stream(
         return from_kafka_columns(reader.load())
     if path is None:
         raise ValueError("give a landing folder path or Kafka options")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    if not lines:
+        return reader.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+    return reader.text(path).select(
+        F.lit(TOPIC).alias("topic"),
+        F.lit(None).cast("int").alias("topic_partition"),
+        F.lit(None).cast("bigint").alias("topic_offset"),
+        F.col("_metadata.file_modification_time").alias("broker_ts"),
+        F.col("value").cast("binary").alias("value"),
+    )
 
 
 # Rows in a landing file, at most about so many, and files of a landing folder at least.
@@ -83,18 +96,22 @@ LEAST_FILES = 4
 def land_rows(rows: DataFrame, folder: str, time: str) -> None:
     """Write rows into a new landing folder, a Parquet file for each range of ``time``.
 
-    The files are written one after the other, so their modification times rise
-    and a stream reads them in this order. Their number grows with the rows.
+    The rows are divided into ranges in one pass. Their files are then written one after the
+    other, so their modification times rise and a stream reads them in this order. The number
+    of files grows with the rows.
     """
+    spark = rows.sparkSession
     files = max(LEAST_FILES, math.ceil(rows.count() / FILE_ROWS))
     at = F.unix_micros(time)
     shares = [k / files for k in range(1, files)]
     cuts = sorted(set(rows.select(F.percentile_approx(at, shares, 10 * files)).first()[0] or []))
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        after = (at > low) if low is not None else F.lit(True)
-        until = (at <= high) if high is not None else F.lit(True)
-        missing = at.isNull() if low is None else F.lit(False)
-        rows.where((after & until) | missing).coalesce(1).write.mode("append").parquet(folder)
+    limits = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    place = F.when(at.isNull(), F.lit(0)).otherwise(F.size(F.filter(limits, lambda c: c < at)))
+    staged = scratch_path(spark, "ranges")
+    rows.withColumn("_range", place).hint("rebalance", "_range").write.partitionBy("_range").parquet(staged)
+    for number in range(len(cuts) + 1):
+        own = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_range", T.IntegerType())])).parquet(staged)
+        own.where(F.col("_range") == number).drop("_range").coalesce(1).write.mode("append").parquet(folder)
 
 
 def land_topic(messages: DataFrame, folder: str) -> None:
