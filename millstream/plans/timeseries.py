@@ -16,7 +16,6 @@ from millstream.operators.sequences import (
     KEY,
     MINUTE_US,
     SLICE_ROWS,
-    order_key,
     running_count,
     tie_columns,
     with_neighbours,
@@ -67,17 +66,15 @@ def _episodes(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) ->
         F.max("timestamp").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == F.lit(STATUS_FAILURE)).alias("failures"),
-        F.max(F.struct(*order_key(), F.col("next_timestamp").alias("_next"))).getField("_next").alias(
-            "recovered_ts"
-        ),
+        F.min(F.when(F.col("next_status") == F.lit(STATUS_OK), F.col("next_timestamp"))).alias("recovered_ts"),
     )
 
 
 def failure_episodes(spark: SparkSession, tables: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Maximal runs of consecutive ALERT/FAILURE readings per machine, with recovery time.
 
-    The row after a run's last reading is, by maximality, an OK reading: its
-    time is the recovery time.
+    Only a run's last reading is followed by an OK reading, whose time is the
+    recovery time.
     """
     return _episodes(spark, tables, slice_rows).select(
         KEY, "start_ts", "end_ts", "events", "failures", "recovered_ts"
