@@ -40,6 +40,15 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--available-now", action="store_true", help="stop once caught up")
     bronze.add_argument("--trigger", default=None, help='processing interval, e.g. "1 minute"')
 
+    compact = jobs.add_parser("compact-bronze", help="merge the small files of the bronze table")
+    compact.add_argument("--bronze", required=True)
+
+    expire = jobs.add_parser("expire-bronze", help="remove old bronze rows that silver holds")
+    expire.add_argument("--bronze", required=True)
+    expire.add_argument("--silver", required=True)
+    expire.add_argument("--as-of")
+    expire.add_argument("--keep-hours", type=float, required=True)
+
     silver = jobs.add_parser("silver", help="clean recent bronze rows into silver")
     silver.add_argument("--bronze", required=True)
     silver.add_argument("--silver", required=True)
@@ -85,6 +94,15 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         )
         await_batches(query)
         return {"job": "bronze", "last_progress": query.lastProgress}
+    if args.job == "compact-bronze":
+        from millstream.plans.upkeep import compact_bronze
+
+        return {"job": "compact-bronze", **asdict(compact_bronze(spark, args.bronze))}
+    if args.job == "expire-bronze":
+        from millstream.plans.upkeep import expire_bronze
+
+        removed = expire_bronze(spark, args.bronze, args.silver, _moment(args.as_of), args.keep_hours)
+        return {"job": "expire-bronze", "removed": removed}
     if args.job == "silver":
         from millstream.plans.silver import refresh_silver
         from millstream.sources.catalogue import read_machines

@@ -17,6 +17,7 @@ from millstream.plans.gold import hourly_kpis
 from millstream.schemas import BRONZE_SCHEMA, GOLD_KEYS, GOLD_SCHEMA, PARTS, SILVER_COLUMNS, SILVER_SCHEMA
 from millstream.session import prepare
 from millstream.sources import key_index
+from millstream.sources.rewrites import current_rows
 from millstream.sources.tables import create_or_upsert, ensure_index, keyed, read_table, table_exists, write_table
 from millstream.sources.workspace import scratch_path
 
@@ -68,7 +69,7 @@ def catch_up(
     it again changes nothing. The new rows are staged under ``spark.checkpoint.dir``.
     """
     prepare(spark)
-    bronze = read_table(spark, bronze_path, BRONZE_SCHEMA)
+    bronze = current_rows(spark, bronze_path, BRONZE_SCHEMA)
     window = lookback_filter(bronze, since, 0, partitioned=prune_partitions)
     staged = scratch_path(spark, "catch-up")
     missing_events(spark, to_silver(window, processed_at or now_utc()).select(*SILVER_COLUMNS), silver_path).write.parquet(staged)

@@ -11,7 +11,8 @@ from millstream.operators.cleaning import lookback_filter, now_utc, to_silver
 from millstream.operators.enrich import enrich_with_machines
 from millstream.schemas import BRONZE_SCHEMA, PARTS, SILVER_COLUMNS, SILVER_SCHEMA
 from millstream.session import prepare
-from millstream.sources.tables import create_or_upsert, read_table
+from millstream.sources.rewrites import current_rows
+from millstream.sources.tables import create_or_upsert
 
 LOG = logging.getLogger("millstream")
 
@@ -56,7 +57,7 @@ def refresh_silver(
     prepare(spark)
     as_of = as_of or now_utc()
     processed_at = processed_at or now_utc()
-    bronze = read_table(spark, bronze_path, BRONZE_SCHEMA)
+    bronze = current_rows(spark, bronze_path, BRONZE_SCHEMA)
     if hours is None:
         window = bronze
     else:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millstream.functions.messages import calendar_parts, decode_messages
 from millstream.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, PARTS
 from millstream.session import prepare
-from millstream.sources.tables import read_table
+from millstream.sources.rewrites import current_rows
 from millstream.streaming.control import await_batches
 
 
@@ -63,5 +63,5 @@ def ingest_bronze(
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The bronze table as the sink committed it."""
-    return read_table(spark, bronze_path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+    """The bronze table as the sink and later compactions committed it."""
+    return current_rows(spark, bronze_path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
