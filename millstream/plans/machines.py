@@ -243,8 +243,15 @@ def machine_health_board(
     up to ``as_of``; latest_efficiency is from the machine's latest gold hour.
     Every part is a per-machine aggregation, joined on machine id.
     """
+    silver = T.silver(spark, tables)
+    return health_board(silver, T.gold(spark, tables), T.machines(spark, tables), as_of)
+
+
+def health_board(silver: DataFrame, gold: DataFrame, machines: DataFrame, as_of: datetime) -> DataFrame:
+    """The board of :func:`machine_health_board` for given tables."""
     at = F.lit(as_of).cast("timestamp")
-    silver = T.silver(spark, tables).where(F.col("timestamp") <= at)
+    ids = silver.select("machine_id").unionByName(machines.select("machine_id")).distinct()
+    silver = silver.where(F.col("timestamp") <= at)
     newest = F.struct(
         F.col("timestamp"), F.col("event_id").isNotNull().alias("_has_id"), F.col("event_id"), "status"
     )
@@ -256,19 +263,12 @@ def machine_health_board(
             & (F.col("timestamp") >= at - F.expr("INTERVAL 24 HOURS"))
         ).alias("failures_24h"),
     )
-    gold = T.gold(spark, tables)
     latest_gold = gold.groupBy("machine_id").agg(
         F.max(F.struct("year", "month", "day", "hour", "efficiency")).getField("efficiency").alias(
             "latest_efficiency"
         )
     )
-    ids = (
-        T.silver(spark, tables)
-        .select("machine_id")
-        .unionByName(T.machines(spark, tables).select("machine_id"))
-        .distinct()
-    )
-    catalogued = T.machines(spark, tables).select("machine_id", F.lit(True).alias("catalogued"))
+    catalogued = machines.select("machine_id", F.lit(True).alias("catalogued"))
     minutes = (F.unix_micros(at) - F.unix_micros("last_seen")).cast("double") / 6e7
     return (
         ids.join(catalogued, "machine_id", "left")

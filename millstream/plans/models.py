@@ -4,22 +4,23 @@ Models are fitted with Spark ML or with closed-form statistics from
 distributed aggregations; scoring runs as column expressions in every task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.functions.messages import parts_hour_start
 from millstream.functions.rules import usable
 from millstream.operators.enrich import catalogue_side
+from millstream.operators.running import running_sums
 from millstream.plans import tables as T
 from millstream.schemas import STATUS_ALERT, STATUS_FAILURE, STATUS_OK
 
 
-def failure_threshold_fit(spark: SparkSession, tables: str) -> DataFrame:
+def failure_threshold_fit(spark: SparkSession, tables: str, blocks: int = 1000) -> DataFrame:
     """Per machine type, the temperature-to-limit ratio above which readings are best called failures.
 
     Accuracy of "FAILURE exactly when ratio > t" is evaluated at every
-    observed ratio with running sums over the ratios sorted per type; the
-    sums run over one row per distinct ratio, not per reading.
+    observed ratio with running sums over one row per distinct ratio, which
+    are divided into ``blocks`` ranges per unit, so no task sorts a whole type.
     """
     rows = (
         T.silver(spark, tables)
@@ -39,13 +40,10 @@ def failure_threshold_fit(spark: SparkSession, tables: str) -> DataFrame:
     per_ratio = rows.groupBy("type", "ratio").agg(
         F.count_if("fail").alias("f"), F.count_if(~F.col("fail")).alias("o")
     )
-    upto = Window.partitionBy("type").orderBy("ratio").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("type")
-    scored = per_ratio.select(
-        "type",
-        "ratio",
-        (F.sum("o").over(upto) + F.sum("f").over(whole) - F.sum("f").over(upto)).alias("correct"),
-        (F.sum("f").over(whole) + F.sum("o").over(whole)).alias("events"),
+    totals = per_ratio.groupBy("type").agg(F.sum("f").alias("fails"), (F.sum("f") + F.sum("o")).alias("events"))
+    in_blocks = per_ratio.withColumn("block", F.floor(F.col("ratio") * blocks))
+    scored = running_sums(in_blocks, ["type"], "block", "ratio", ["f", "o"]).join(totals, "type").select(
+        "type", "ratio", (F.col("o_upto") + F.col("fails") - F.col("f_upto")).alias("correct"), "events"
     )
     best = scored.groupBy("type").agg(
         F.max(F.struct("correct", (-F.col("ratio")).alias("neg_ratio"), "events")).alias("b")
