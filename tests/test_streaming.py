@@ -9,7 +9,8 @@ from millstream.functions.messages import calendar_parts
 from millstream.plans import tables as T
 from millstream.plans.gold import hourly_kpis
 from millstream.schemas import GOLD_COLUMNS, MESSAGE_SCHEMA, STATUS_ALERT, STATUS_FAILURE
-from millstream.streaming import monitors, runs, views
+from millstream.sources import topic
+from millstream.streaming import monitors, runs, silver, views
 from millstream.streaming.bronze import bronze_rows
 from tests.compare import assert_frames_close
 from tests.conftest import tables_dir
@@ -212,3 +213,30 @@ def test_streams_without_results_are_empty(spark, tmp_path):
     assert runs.streaming_machine_hour_kpis_run(spark, junk).collect() == []
     assert runs.streaming_rolling_averages_run(spark, junk).collect() == []
     assert runs.streaming_failure_episodes_run(spark, junk).collect() == []
+
+
+def _upserted_lineages(monkeypatch, module):
+    """How the rows come about that ``module`` upserts from now on."""
+    lineages, upsert = [], module.create_or_upsert
+
+    def noted(spark, path, source, *args, **kwargs):
+        lineages.append(source._jdf.queryExecution().toRdd().toDebugString())
+        return upsert(spark, path, source, *args, **kwargs)
+
+    monkeypatch.setattr(module, "create_or_upsert", noted)
+    return lineages
+
+
+def test_silver_upserts_do_not_run_the_state_store_again(spark, small, monkeypatch):
+    lineages = _upserted_lineages(monkeypatch, silver)
+    runs.silver_continuous_upsert_run(spark, small)
+    assert len(lineages) >= 4 and not any("StateStore" in lineage for lineage in lineages)
+
+
+def test_a_long_backlog_makes_larger_batches_not_more(spark, small, monkeypatch, tmp_path):
+    monkeypatch.setattr(topic, "FILE_ROWS", 100)
+    messages = T.messages(spark, small)
+    files = topic.land_topic(messages, str(tmp_path / "landing"))
+    landed = spark.read.parquet(str(tmp_path / "landing"))
+    assert files > 1 and len(landed.inputFiles()) == 4 * files
+    assert_frames_close(landed, messages)
