@@ -1,6 +1,7 @@
 """Streaming jobs: the final tables equal the same computation done in batch."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -240,3 +241,14 @@ def test_a_long_backlog_makes_larger_batches_not_more(spark, small, monkeypatch,
     landed = spark.read.parquet(str(tmp_path / "landing"))
     assert files > 1 and len(landed.inputFiles()) == 4 * files
     assert_frames_close(landed, messages)
+
+
+def test_live_kpis_run_the_state_store_once_and_log_few_files(spark, medium, monkeypatch):
+    lineages, paths = _upserted_lineages(monkeypatch, views), []
+    scratch = runs.scratch_path
+    monkeypatch.setattr(runs, "scratch_path", lambda spark, name: paths.append(scratch(spark, name)) or paths[-1])
+    runs.streaming_machine_hour_kpis_run(spark, medium)
+    assert len(lineages) >= 4 and not any("StateStore" in lineage for lineage in lineages)
+    log = spark.read.parquet(next(path for path in paths if "first-copy-log" in path))
+    folders = Counter(file.rsplit("/", 1)[0] for file in log.inputFiles())
+    assert max(folders.values()) <= views.HOUR_FILES
