@@ -252,3 +252,9 @@ def test_live_kpis_run_the_state_store_once_and_log_few_files(spark, medium, mon
     log = spark.read.parquet(next(path for path in paths if "first-copy-log" in path))
     folders = Counter(file.rsplit("/", 1)[0] for file in log.inputFiles())
     assert max(folders.values()) <= views.HOUR_FILES
+
+
+def test_rolling_averages_run_the_state_store_once(spark, small, monkeypatch):
+    lineages = _upserted_lineages(monkeypatch, views)
+    runs.streaming_rolling_averages_run(spark, small)
+    assert len(lineages) >= 4 and not any("StateStore" in lineage for lineage in lineages)
