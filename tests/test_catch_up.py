@@ -69,6 +69,20 @@ def test_upserts_look_keys_up_in_few_buckets(spark, tmp_path, monkeypatch):
     assert [r.key for r in held.collect()] == ["k7"]
 
 
+def test_upserts_leave_hours_alone_that_a_key_has_left(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_table(spark.createDataFrame([("a", 1, 2024, 1, 1, 0), ("b", 1, 2024, 1, 1, 0)], ROWS), path)
+
+    def files(hour):
+        return {f.name for f in (tmp_path / f"t/year=2024/month=1/day=1/hour={hour}").glob("*.parquet")}
+
+    upsert(spark, path, spark.createDataFrame([("a", 2, 2024, 1, 1, 5)], ROWS), ["k"])
+    left, held = files(0), files(5)
+    upsert(spark, path, spark.createDataFrame([("a", 3, 2024, 1, 1, 5)], ROWS), ["k"])
+    assert files(0) == left and files(5) != held
+    assert sorted((r.k, r.v, r.hour) for r in read_table(spark, path).collect()) == [("a", 3, 5), ("b", 1, 0)]
+
+
 def test_mixed_refreshes_keep_catalogue_columns(spark, small):
     silver = runs.silver_mixed_refreshes_run(spark, small)
     catalogue = {r.machine_id: r.location for r in T.machines(spark, small).collect()}
