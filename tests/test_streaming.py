@@ -258,3 +258,11 @@ def test_rolling_averages_run_the_state_store_once(spark, small, monkeypatch):
     lineages = _upserted_lineages(monkeypatch, views)
     runs.streaming_rolling_averages_run(spark, small)
     assert len(lineages) >= 4 and not any("StateStore" in lineage for lineage in lineages)
+
+
+@pytest.mark.parametrize("name", ["rolling_averages", "machine_hour_kpis"])
+def test_streams_with_a_delivery_log_keep_no_second_copy_as_state(spark, small, monkeypatch, name):
+    batches, wait = [], runs.await_batches
+    monkeypatch.setattr(runs, "await_batches", lambda query: batches.extend(wait(query).recentProgress))
+    getattr(runs, f"streaming_{name}_run")(spark, small)
+    assert len(batches) >= 4 and not any(batch["stateOperators"] for batch in batches)
