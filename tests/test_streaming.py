@@ -266,3 +266,12 @@ def test_streams_with_a_delivery_log_keep_no_second_copy_as_state(spark, small,
     monkeypatch.setattr(runs, "await_batches", lambda query: batches.extend(wait(query).recentProgress))
     getattr(runs, f"streaming_{name}_run")(spark, small)
     assert len(batches) >= 4 and not any(batch["stateOperators"] for batch in batches)
+
+
+def test_event_dedup_logs_a_file_for_each_part_of_its_state(spark, small, monkeypatch):
+    paths, scratch = [], runs.scratch_path
+    monkeypatch.setattr(runs, "scratch_path", lambda spark, name: paths.append(scratch(spark, name)) or paths[-1])
+    runs.streaming_event_dedup_run(spark, small)
+    log = spark.read.parquet(next(path for path in paths if "first-delivery-log" in path))
+    batches = Counter(file.rsplit("/", 1)[0] for file in log.inputFiles())
+    assert len(batches) == 4 and max(batches.values()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
