@@ -260,7 +260,7 @@ def test_rolling_averages_run_the_state_store_once(spark, small, monkeypatch):
     assert len(lineages) >= 4 and not any("StateStore" in lineage for lineage in lineages)
 
 
-@pytest.mark.parametrize("name", ["rolling_averages", "machine_hour_kpis"])
+@pytest.mark.parametrize("name", ["rolling_averages", "machine_hour_kpis", "failure_episodes"])
 def test_streams_with_a_delivery_log_keep_no_second_copy_as_state(spark, small, monkeypatch, name):
     batches, wait = [], runs.await_batches
     monkeypatch.setattr(runs, "await_batches", lambda query: batches.extend(wait(query).recentProgress))
