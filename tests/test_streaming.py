@@ -275,3 +275,9 @@ def test_event_dedup_logs_a_file_for_each_part_of_its_state(spark, small, monkey
     log = spark.read.parquet(next(path for path in paths if "first-delivery-log" in path))
     batches = Counter(file.rsplit("/", 1)[0] for file in log.inputFiles())
     assert len(batches) == 4 and max(batches.values()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_valid_events_are_filtered_after_decoding_once(spark, small):
+    plan = views.valid_events(T.messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
